@@ -60,14 +60,14 @@ def market_session(ts: Column | str) -> Column:
     """Market session of an instant by its UTC hour.
 
     Hours 4-8 are ``pre_market``, 9-15 ``regular`` and all others
-    ``after_hours``; weekends are not special.  NULL for a NULL instant.
+    ``after_hours``, an unknown (NULL) instant included; weekends are not
+    special.
     """
     hour = F.hour(_col(ts))
     pre_lo, pre_hi = config.PRE_MARKET_HOURS
     reg_lo, reg_hi = config.REGULAR_HOURS
     return (
-        F.when(hour.isNull(), F.lit(None).cast("string"))
-        .when((hour >= pre_lo) & (hour < pre_hi), F.lit("pre_market"))
+        F.when((hour >= pre_lo) & (hour < pre_hi), F.lit("pre_market"))
         .when((hour >= reg_lo) & (hour < reg_hi), F.lit("regular"))
         .otherwise(F.lit("after_hours"))
     )

@@ -18,14 +18,29 @@ def _unpack(struct_col: str, cols) -> list:
     return [F.col(struct_col)[c].alias(c) for c in cols]
 
 
+# Trade columns that break the remaining ties between copies, NULLs first,
+# after the landing time, event time, price, volume and latency.
+_TIE_BREAK_COLUMNS = ("ingested_at", "event_timestamp", "price", "volume", "execution_latency_ms") + tuple(
+    c for c in RAW_TRADE_COLUMNS
+    if c not in ("ingested_at", "event_timestamp", "price", "volume", "execution_latency_ms")
+)
+
+
+def first_landed_order():
+    """Total order of landed copies: earliest landing first, then event time,
+    price, volume and latency, then the other columns, NULLs first."""
+    return F.struct(*_TIE_BREAK_COLUMNS)
+
+
 def dedup_raw_trades(raw_trades: DataFrame) -> DataFrame:
     """One row per non-NULL trade_id, its first landed copy, with the copy count.
 
     The first copy has the smallest ``ingested_at``; ties go to the smallest
-    event time, price, volume and latency, NULLs first.  Rows without an id
-    are kept unchanged with ``copies = 1``.
+    event time, price, volume and latency, NULLs first, and any tie left goes
+    to the smallest remaining columns, so the pick never depends on the
+    partitioning.  Rows without an id are kept unchanged with ``copies = 1``.
     """
-    order = F.struct("ingested_at", "event_timestamp", "price", "volume", "execution_latency_ms")
+    order = first_landed_order()
     keyed = raw_trades.filter(F.col("trade_id").isNotNull())
     first = keyed.groupBy("trade_id").agg(
         F.min_by(F.struct(*RAW_TRADE_COLUMNS), order).alias("row"),

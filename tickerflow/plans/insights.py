@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 from tickerflow import config
 
 
+# Decimal places at which two absolute slopes count as equal for ranking.
+SLOPE_RANK_DECIMALS = 12
+
+
 def _count_where(cond: Column) -> Column:
     return F.count(F.when(cond, F.lit(1)))
 
@@ -74,7 +78,9 @@ def sentiment_lead(stock_sentiment: DataFrame, horizons=config.HORIZONS_HOURS) -
 def sentiment_sensitivity(stock_sentiment: DataFrame) -> DataFrame:
     """Rank tickers by the absolute least-squares slope of one-hour return on
     polarity.  ``regr_slope`` is NULL when the polarity never varies; the rank
-    counts tickers with a strictly larger absolute slope."""
+    counts tickers with a strictly larger absolute slope, where slopes equal
+    to ``SLOPE_RANK_DECIMALS`` places are equal, so that floating-point noise
+    from the summation order cannot split a tie."""
     rows = stock_sentiment.filter(
         F.col("pct_change_1hr").isNotNull() & (F.col("ticker") != config.GENERAL_TAG)
     )
@@ -83,7 +89,8 @@ def sentiment_sensitivity(stock_sentiment: DataFrame) -> DataFrame:
         F.regr_slope("pct_change_1hr", "sentiment_numeric").alias("slope"),
         F.avg("sentiment_numeric").alias("mean_polarity"),
     )
-    w = Window.orderBy(F.abs("slope").desc_nulls_last())
+    # One row per ticker, so this window sorts a handful of rows.
+    w = Window.orderBy(F.round(F.abs("slope"), SLOPE_RANK_DECIMALS).desc_nulls_last())
     return per_ticker.withColumn(
         "sensitivity_rank",
         F.when(F.col("slope").isNotNull(), F.rank().over(w)).cast("int"),
