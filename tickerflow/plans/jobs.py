@@ -337,3 +337,152 @@ def check_source_freshness(spark: SparkSession, base_dir: str, now: dt.datetime
     """Freshness grade of the raw trades and scored news tables."""
     raw_trades, raw_news = _tables(spark, base_dir, "raw_trades", "raw_news")
     return quality.check_source_freshness({"trades": raw_trades, "news": raw_news}, now)
+
+
+# Streams.  Each job replays the landed table through its stream with an
+# available-now trigger into a new run folder and returns the final result.
+
+def _await(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def ingest_trade_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Decode the trade topic as a stream into a raw trades table."""
+    from tickerflow.streaming import ingest
+    from tickerflow.sources.tables import read_table_stream
+
+    use_utc(spark)
+    paths = ingest.ingest_paths(run_dir(spark, "ingest_trade_stream"))
+    stream = read_table_stream(spark, base_dir, "trade_messages")
+    _await(ingest.ingest_trade_stream(stream, paths["trades"], paths["quarantine"], paths["checkpoint"],
+                                      trigger={"availableNow": True}))
+    from tickerflow.schemas import RAW_TRADES
+    from tickerflow.streaming.epochs import read_epochs
+
+    table = read_epochs(spark, paths["trades"], RAW_TRADES)
+    if table is None:
+        return spark.createDataFrame([], RAW_TRADES)
+    return table.select(*RAW_TRADES.fieldNames())
+
+
+def score_news_stream(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Score landed headlines not yet in the scored news table, as a stream."""
+    from tickerflow.schemas import RAW_NEWS
+    from tickerflow.sources.tables import read_table_stream
+    from tickerflow.streaming import scoring
+    from tickerflow.streaming.epochs import read_epochs
+
+    (prior,) = _tables(spark, base_dir, "raw_news")
+    paths = scoring.scoring_paths(run_dir(spark, "score_news_stream"))
+    stream = read_table_stream(spark, base_dir, "raw_headlines")
+    _await(scoring.score_news_stream(stream, paths["scored"], paths["checkpoint"],
+                                     sentiment.default_scorer(model_dir), prior_news=prior,
+                                     trigger={"availableNow": True}))
+    table = read_epochs(spark, paths["scored"], RAW_NEWS)
+    if table is None:
+        return spark.createDataFrame([], RAW_NEWS)
+    return table.select(*RAW_NEWS.fieldNames())
+
+
+def _end_of_input_marker(spark: SparkSession, folder: str) -> str:
+    """A one-row trade far in the future that closes every open minute.
+
+    A live stream closes minutes as newer trades land; a finite replay ends
+    with this marker so its last minutes close too.  The marker's own minute
+    never closes, so it never reaches the output.
+    """
+    import datetime as _dt
+    import os
+
+    from tickerflow.schemas import RAW_TRADES
+
+    path = os.path.join(folder, "end_of_input")
+    end = _dt.datetime(9999, 12, 31)
+    row = (None, None, None, 1.0, 1, None, None, None, "end-of-input", None, None, None, None, end, end)
+    spark.createDataFrame([row], RAW_TRADES).write.parquet(path)
+    return path
+
+
+def stream_minute_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Live one-minute bars of trades that are not late, replayed to the end."""
+    import os
+
+    from tickerflow.schemas import RAW_TRADES
+    from tickerflow.sources.tables import read_table_stream
+    from tickerflow.streaming import live
+
+    use_utc(spark)
+    folder = run_dir(spark, "stream_minute_bars")
+    marker = spark.readStream.schema(RAW_TRADES).parquet(_end_of_input_marker(spark, folder))
+    trades = read_table_stream(spark, base_dir, "raw_trades").unionByName(marker)
+    table = os.path.join(folder, "bars")
+    _await(live.stream_minute_bars(trades, table, os.path.join(folder, "checkpoint"),
+                                   trigger={"availableNow": True}))
+    unknown = os.path.join(folder, "unknown_minute_bars")
+    undated = read_table_stream(spark, base_dir, "raw_trades")
+    _await(live.stream_unknown_minute_bars(undated, unknown, os.path.join(folder, "checkpoint_unknown"),
+                                           trigger={"availableNow": True}))
+    from tickerflow.streaming.epochs import latest_per_key, read_epochs
+
+    closed = spark.read.parquet(table).select(*bars.BAR_COLUMNS)
+    open_bars = read_epochs(spark, unknown, closed.schema)
+    if open_bars is None:
+        return closed
+    return closed.unionByName(latest_per_key(open_bars, ["ticker"]).select(*bars.BAR_COLUMNS))
+
+
+def dedup_trade_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed trades as a stream with redelivered trade_ids dropped."""
+    import os
+
+    from tickerflow.schemas import RAW_TRADES
+    from tickerflow.sources.tables import read_table_stream
+    from tickerflow.streaming import live
+    from tickerflow.streaming.epochs import read_epochs
+
+    use_utc(spark)
+    folder = run_dir(spark, "dedup_trade_stream")
+    table = os.path.join(folder, "trades")
+    _await(live.dedup_trade_stream(read_table_stream(spark, base_dir, "raw_trades"), table,
+                                   os.path.join(folder, "checkpoint"), trigger={"availableNow": True}))
+    out = read_epochs(spark, table, RAW_TRADES)
+    return (out if out is not None else spark.createDataFrame([], RAW_TRADES)).select(*RAW_TRADES.fieldNames())
+
+
+def stream_trade_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The hourly activity mart maintained by a stream over landed trades."""
+    import os
+
+    from tickerflow.sources.tables import read_table_stream
+    from tickerflow.streaming import live
+    from tickerflow.streaming.epochs import latest_per_key, with_epoch
+
+    use_utc(spark)
+    folder = run_dir(spark, "stream_trade_activity")
+    table = os.path.join(folder, "activity")
+    updates = live.trade_activity_updates(read_table_stream(spark, base_dir, "raw_trades"))
+    _await(live.stream_trade_activity(read_table_stream(spark, base_dir, "raw_trades"), table,
+                                      os.path.join(folder, "checkpoint"), trigger={"availableNow": True}))
+    written = spark.read.schema(with_epoch(updates.schema)).parquet(table)
+    return latest_per_key(written, list(activity.HOUR_KEYS)).select(*activity.ACTIVITY_COLUMNS)
+
+
+def stream_news_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly news sentiment per ticker, each article counted once, from a stream."""
+    import os
+
+    from tickerflow.sources.tables import read_table_stream
+    from tickerflow.streaming import live
+    from tickerflow.streaming.epochs import read_epochs
+
+    use_utc(spark)
+    folder = run_dir(spark, "stream_news_sentiment")
+    table = os.path.join(folder, "counted")
+    _await(live.stream_news_sentiment(read_table_stream(spark, base_dir, "raw_news"), table,
+                                      os.path.join(folder, "checkpoint"), trigger={"availableNow": True}))
+    counted = read_epochs(spark, table, live.COUNTED_SCHEMA)
+    if counted is None:
+        counted = spark.createDataFrame([], live.COUNTED_SCHEMA)
+    return live.hourly_news_sentiment(counted.drop("epoch"))

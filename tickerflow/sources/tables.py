@@ -32,3 +32,19 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def read_source(spark: SparkSession, base_dir: str, source: str) -> DataFrame:
     """Scan a named raw source: ``trades`` or ``news``."""
     return read_table(spark, base_dir, SOURCES[source])
+
+
+def read_table_stream(spark: SparkSession, base_dir: str, name: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read a landed table as a stream of its files, in arrival order.
+
+    A table stored as one Parquet file is read from its folder with a file
+    name filter, since a file stream source watches folders.
+    """
+    reader = spark.readStream.schema(TABLES[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    single = os.path.join(base_dir, f"{name}.parquet")
+    if os.path.isfile(single):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
+    return reader.parquet(table_path(base_dir, name))
