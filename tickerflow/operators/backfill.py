@@ -12,13 +12,14 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickerflow.schemas import RAW_TRADES, TRADE_MESSAGES
 from tickerflow.sources.sinks import read_if_exists, with_event_date
-from tickerflow.sources.topic import decode_trades, quarantine_trades
+from tickerflow.sources.topic import bad_messages, good_trades, parsed_messages
 
 KEY = ["msg_partition", "msg_offset"]
 
@@ -47,14 +48,17 @@ def backfill_trades(messages: DataFrame, folder: str) -> DataFrame:
     bounds = messages.agg(F.min("msg_offset"), F.max("msg_offset")).first()
     stamp = F.current_timestamp()
     if bounds[0] is not None:
-        existing = read_if_exists(spark, trades_path, BACKFILL_SCHEMA)
-        good = _new_only(decode_trades(messages), existing, bounds).withColumn("ingested_at", stamp)
-        with_event_date(good.select(*BACKFILL_SCHEMA.fieldNames())).write.mode("append").partitionBy(
-            "event_date"
-        ).parquet(trades_path)
-        seen_bad = read_if_exists(spark, quarantine_path, QUARANTINE_SCHEMA)
-        bad = _new_only(quarantine_trades(messages), seen_bad, bounds)
-        bad.write.mode("append").parquet(quarantine_path)
+        parsed = parsed_messages(messages).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            existing = read_if_exists(spark, trades_path, BACKFILL_SCHEMA)
+            good = _new_only(good_trades(parsed), existing, bounds).withColumn("ingested_at", stamp)
+            with_event_date(good.select(*BACKFILL_SCHEMA.fieldNames())).write.mode("append").partitionBy(
+                "event_date"
+            ).parquet(trades_path)
+            seen_bad = read_if_exists(spark, quarantine_path, QUARANTINE_SCHEMA)
+            _new_only(bad_messages(parsed), seen_bad, bounds).write.mode("append").parquet(quarantine_path)
+        finally:
+            parsed.unpersist()
     table = read_if_exists(spark, trades_path, BACKFILL_SCHEMA)
     if table is None:
         return spark.createDataFrame([], BACKFILL_SCHEMA)

@@ -36,50 +36,66 @@ def _field(doc: Column, name: str) -> Column:
     return F.try_variant_get(doc, f"$.{name}", "variant")
 
 
-def _type_ok(doc: Column, name: str) -> Column:
-    """The value of ``name`` is JSON null or of the field's JSON type."""
-    value = _field(doc, name)
-    kind = F.schema_of_variant(value)
+def _type_ok(kind: Column, name: str) -> Column:
+    """A value's variant type (``VOID`` for JSON null) suits the field."""
     if name in _STRING_FIELDS:
         typed = kind == "STRING"
     elif name in _DOUBLE_FIELDS:
         typed = kind.rlike(_NUMBER_TYPE)
     else:
         typed = kind.rlike(_INTEGRAL_TYPE)
-    return F.is_variant_null(value) | typed
+    return (kind == "VOID") | typed
+
+
+def _once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns evaluated exactly once per row.
+
+    The columns come out of a one-element ``inline`` generator.  Filters on
+    generated columns are not pushed below the generator, so the optimizer
+    cannot copy an expensive expression (such as a JSON parse) into every
+    place that reads it.
+    """
+    packed = F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))
+    return df.select("*", F.inline(packed))
 
 
 def parsed_messages(messages: DataFrame) -> DataFrame:
-    """Messages with their payload text, parsed document and the reason a
-    bad one is rejected (NULL for a good message)."""
+    """Messages with their parsed document (``_doc``), event time
+    (``_event_ts``) and the reason a bad one is rejected (NULL when good).
+
+    The payload is parsed once per message as a variant.  Each key's variant
+    type is then read once: NULL when the key is missing, ``VOID`` for an
+    explicit null, else the JSON type of the value.
+    """
     text = F.col("payload").cast("string")
+    valid_utf8 = F.coalesce(F.is_valid_utf8(text), F.lit(False))
+    parsed = _once(messages, _utf8=valid_utf8, _doc=F.when(valid_utf8, F.try_parse_json(text)))
     doc = F.col("_doc")
+    typed = _once(
+        parsed,
+        _is_object=F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False)),
+        _kinds=F.struct(*[F.schema_of_variant(_field(doc, n)).alias(n) for n in TRADE_FIELD_NAMES]),
+        _event_ts=F.try_to_timestamp(F.try_variant_get(doc, "$.event_timestamp", "string"),
+                                     F.lit(EVENT_TIMESTAMP_FORMAT)),
+    )
+    kinds = F.col("_kinds")
     has_all = None
-    for name in TRADE_FIELD_NAMES:
-        present = _field(doc, name).isNotNull()
-        has_all = present if has_all is None else has_all & present
     types_ok = None
     for name in TRADE_FIELD_NAMES:
-        ok = _type_ok(doc, name)
+        present = kinds[name].isNotNull()
+        ok = _type_ok(kinds[name], name)
+        has_all = present if has_all is None else has_all & present
         types_ok = ok if types_ok is None else types_ok & ok
-    ts_value = _field(doc, "event_timestamp")
-    ts_text = F.try_variant_get(doc, "$.event_timestamp", "string")
-    event_ts = F.try_to_timestamp(ts_text, F.lit(EVENT_TIMESTAMP_FORMAT))
-    ts_ok = F.is_variant_null(ts_value) | event_ts.isNotNull()
-    is_object = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))
+    ts_ok = (kinds["event_timestamp"] == "VOID") | F.col("_event_ts").isNotNull()
     reason = (
         F.when(F.col("payload").isNull(), F.lit("bad_json"))
-        .when(~F.is_valid_utf8(text), F.lit("bad_encoding"))
-        .when(~is_object, F.lit("bad_json"))
+        .when(~F.col("_utf8"), F.lit("bad_encoding"))
+        .when(~F.col("_is_object"), F.lit("bad_json"))
         .when(~has_all, F.lit("missing_key"))
         .when(~types_ok, F.lit("wrong_type"))
         .when(~ts_ok, F.lit("bad_timestamp"))
     )
-    return (
-        messages.withColumn("_doc", F.when(F.is_valid_utf8(text), F.try_parse_json(text)))
-        .withColumn("reason", reason)
-        .withColumn("_event_ts", event_ts)
-    )
+    return typed.withColumn("reason", reason)
 
 
 def _typed_fields(doc: Column) -> list[Column]:
@@ -92,19 +108,29 @@ def _typed_fields(doc: Column) -> list[Column]:
     return cols
 
 
+def good_trades(parsed: DataFrame, keep_position: bool = True) -> DataFrame:
+    """Typed trade rows of the good messages of ``parsed_messages`` output."""
+    position = ["msg_partition", "msg_offset"] if keep_position else []
+    return parsed.filter(F.col("reason").isNull()).select(*position, *_typed_fields(F.col("_doc")))
+
+
+def bad_messages(parsed: DataFrame) -> DataFrame:
+    """Rejected messages of ``parsed_messages`` output, with their reason."""
+    return parsed.filter(F.col("reason").isNotNull()).select(
+        "msg_partition", "msg_offset", "msg_timestamp", "payload", "reason"
+    )
+
+
 def decode_trades(messages: DataFrame, keep_position: bool = True) -> DataFrame:
     """Good messages as typed trade rows, values copied unchanged and the
     event time converted to its UTC instant.  Works on batch and streaming
     DataFrames alike."""
-    parsed = parsed_messages(messages).filter(F.col("reason").isNull())
-    position = ["msg_partition", "msg_offset"] if keep_position else []
-    return parsed.select(*position, *_typed_fields(F.col("_doc")))
+    return good_trades(parsed_messages(messages), keep_position)
 
 
 def quarantine_trades(messages: DataFrame) -> DataFrame:
     """Messages that cannot be decoded, with the first reason they fail."""
-    parsed = parsed_messages(messages).filter(F.col("reason").isNotNull())
-    return parsed.select("msg_partition", "msg_offset", "msg_timestamp", "payload", "reason")
+    return bad_messages(parsed_messages(messages))
 
 
 def encode_trades(trades: DataFrame) -> DataFrame:

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickerflow import config
 from tickerflow.schemas import RAW_TRADE_COLUMNS
-from tickerflow.sources.topic import decode_trades, quarantine_trades
+from tickerflow.sources.topic import bad_messages, good_trades, parsed_messages
 from tickerflow.streaming.epochs import write_epoch
 
 
@@ -42,15 +43,23 @@ def read_trade_stream(spark: SparkSession, fmt: str = "kafka", options: dict[str
 
 
 def ingest_batch(trades_table: str, quarantine_table: str):
-    """The ``foreachBatch`` function of the ingest: decode, stamp, append."""
+    """The ``foreachBatch`` function of the ingest: decode, stamp, append.
+
+    Each micro-batch is parsed once and kept for its two writes; the persisted
+    batch is recomputed from the source offsets if an executor is lost.
+    """
 
     def run(batch: DataFrame, epoch: int) -> None:
         if batch.isEmpty():
             return
-        good = decode_trades(batch, keep_position=False).withColumn("ingested_at", F.current_timestamp())
-        good = good.select(*RAW_TRADE_COLUMNS).withColumn("event_date", F.to_date("event_timestamp"))
-        write_epoch(good, trades_table, epoch, partition_by=["event_date"])
-        write_epoch(quarantine_trades(batch), quarantine_table, epoch)
+        parsed = parsed_messages(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            good = good_trades(parsed, keep_position=False).withColumn("ingested_at", F.current_timestamp())
+            good = good.select(*RAW_TRADE_COLUMNS).withColumn("event_date", F.to_date("event_timestamp"))
+            write_epoch(good, trades_table, epoch, partition_by=["event_date"])
+            write_epoch(bad_messages(parsed), quarantine_table, epoch)
+        finally:
+            parsed.unpersist()
 
     return run
 
