@@ -19,7 +19,7 @@ from tickerflow.schemas import TRADE_FIELDS, TRADE_FIELD_NAMES
 EVENT_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 
 # Text rendering of a timestamp in the producer's message format.
-PRODUCER_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+PRODUCER_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
 
 # Quarantine reasons, in the order they are tested.
 REASONS = ("bad_encoding", "bad_json", "missing_key", "wrong_type", "bad_timestamp")
