@@ -77,18 +77,24 @@ def dedup_scored_news(raw_news: DataFrame) -> DataFrame:
 def conflicting_trade_duplicates(raw_trades: DataFrame) -> DataFrame:
     """trade_ids landed more than once with differing content.
 
-    A version is a distinct combination of the 14 message fields.  Versions
-    and prices are distinct counts per id, planned as a pre-aggregation on
-    (id, value), so a heavily repeated id is combined before the shuffle.
+    A version is a distinct combination of the 14 message fields.  The first
+    aggregation collapses copies into one row per (id, version), combining
+    on the map side, so a heavily repeated id shrinks to its few versions
+    before the second aggregation counts versions and prices per id.
     """
-    version = F.struct(*TRADE_FIELD_NAMES)
-    per_id = raw_trades.filter(F.col("trade_id").isNotNull()).groupBy("trade_id").agg(
+    keyed = raw_trades.filter(F.col("trade_id").isNotNull())
+    versions = keyed.groupBy(*TRADE_FIELD_NAMES).agg(
         F.count(F.lit(1)).alias("copies"),
-        F.count_distinct(version).alias("versions"),
-        F.count_distinct("price").alias("prices"),
         F.min("ingested_at").alias("first_ingested"),
         F.max("ingested_at").alias("last_ingested"),
     )
+    per_id = versions.groupBy("trade_id").agg(
+        F.sum("copies").alias("copies"),
+        F.count(F.lit(1)).alias("versions"),
+        F.count_distinct("price").alias("prices"),
+        F.min("first_ingested").alias("first_ingested"),
+        F.max("last_ingested").alias("last_ingested"),
+    )
     return per_id.filter(F.col("versions") > 1)
 
 

@@ -27,10 +27,14 @@ STG_NEWS_COLUMNS = (
 
 def valid_trade() -> Column:
     """The staging rule for a trade, on raw values: positive price and volume,
-    trade_id and ticker present.  NULL price or volume fails."""
+    trade_id and ticker present.  NULL price or volume fails.
+
+    Plain comparisons are used so that the rule reaches the Parquet reader
+    as pushed filters; inside a filter a NULL comparison already fails.
+    """
     return (
-        F.coalesce(F.col("price") > 0, F.lit(False))
-        & F.coalesce(F.col("volume") > 0, F.lit(False))
+        (F.col("price") > 0)
+        & (F.col("volume") > 0)
         & F.col("trade_id").isNotNull()
         & F.col("ticker").isNotNull()
     )
@@ -43,7 +47,7 @@ def valid_trades(raw: DataFrame) -> DataFrame:
 
 def priced_trade() -> Column:
     """The bar rule: positive price and volume; ids and tickers may be NULL."""
-    return F.coalesce(F.col("price") > 0, F.lit(False)) & F.coalesce(F.col("volume") > 0, F.lit(False))
+    return (F.col("price") > 0) & (F.col("volume") > 0)
 
 
 def priced_trades(raw: DataFrame) -> DataFrame:
@@ -94,7 +98,7 @@ def confident_news(raw_news: DataFrame, min_score: float = config.MIN_SENTIMENT_
     return raw_news.filter(
         F.col("article_id").isNotNull()
         & F.col("headline").isNotNull()
-        & F.coalesce(F.col("sentiment_score") >= min_score, F.lit(False))
+        & (F.col("sentiment_score") >= min_score)
     )
 
 
