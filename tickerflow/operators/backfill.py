@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickerflow.schemas import RAW_TRADES, TRADE_MESSAGES
-from tickerflow.sources.sinks import read_if_exists, with_event_date
+from tickerflow.sources.sinks import read_if_exists, stamp_ingested_at, with_event_date
 from tickerflow.sources.topic import bad_messages, good_trades, parsed_messages
 
 KEY = ["msg_partition", "msg_offset"]
@@ -46,12 +46,11 @@ def backfill_trades(messages: DataFrame, folder: str) -> DataFrame:
     trades_path = os.path.join(folder, "raw_trades")
     quarantine_path = os.path.join(folder, "quarantine")
     bounds = messages.agg(F.min("msg_offset"), F.max("msg_offset")).first()
-    stamp = F.current_timestamp()
     if bounds[0] is not None:
         parsed = parsed_messages(messages).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             existing = read_if_exists(spark, trades_path, BACKFILL_SCHEMA)
-            good = _new_only(good_trades(parsed), existing, bounds).withColumn("ingested_at", stamp)
+            good = stamp_ingested_at(_new_only(good_trades(parsed), existing, bounds))
             with_event_date(good.select(*BACKFILL_SCHEMA.fieldNames())).write.mode("append").partitionBy(
                 "event_date"
             ).parquet(trades_path)

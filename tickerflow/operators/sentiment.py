@@ -27,6 +27,8 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from tickerflow import config
 from tickerflow.functions import tag_ticker
 from tickerflow.operators.news import extract_headlines
+from tickerflow.schemas import RAW_NEWS_COLUMNS
+from tickerflow.sources.sinks import stamp_ingested_at
 
 # Model label order of the pretrained financial sentiment model.
 MODEL_LABELS = ("positive", "negative", "neutral")
@@ -143,14 +145,13 @@ def enrich_headlines(raw_headlines: DataFrame, scorer=None, now: dt.datetime | N
     scorer = scorer or LexiconScorer()
     rows = extract_headlines(raw_headlines)
     scored = scorer.score(rows, "title")
-    stamp = F.lit(now).cast("timestamp") if now is not None else F.current_timestamp()
-    return scored.select(
+    out = scored.select(
         F.col("raw_id").alias("article_id"),
         tag_ticker("title").alias("ticker"),
         F.col("title").alias("headline"),
         F.col("source_name").alias("source"),
         "published_at",
-        stamp.alias("ingested_at"),
         "sentiment",
         "sentiment_score",
     )
+    return stamp_ingested_at(out, now).select(*RAW_NEWS_COLUMNS)

@@ -16,8 +16,12 @@ def build_session(master: str | None = None, app_name: str = "tickerflow",
     """Create or reuse a session configured for these jobs.
 
     Adaptive execution re-plans joins and coalesces small shuffle partitions at
-    run time; skew-join splitting guards against a hot ticker or trader.  All
-    time parts are UTC.
+    run time toward 256 MB each; skew-join splitting guards against a hot
+    ticker or trader.  All time parts are UTC.
+
+    Stream state stays in the default store: the streaming aggregations keep
+    one entry per ticker-hour or per open minute, and the large memories of
+    seen ids live in the streams' own output tables.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -27,6 +31,7 @@ def build_session(master: str | None = None, app_name: str = "tickerflow",
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256m")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )

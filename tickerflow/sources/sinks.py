@@ -16,6 +16,14 @@ from pyspark.sql import functions as F
 from tickerflow.schemas import RAW_NEWS_COLUMNS, RAW_TRADE_COLUMNS
 
 
+def stamp_ingested_at(df: DataFrame, now=None) -> DataFrame:
+    """Add ``ingested_at``: the write time, or ``now`` when given (for replays
+    and tests).  ``current_timestamp`` is fixed once per query, so every row
+    of one write gets the same stamp."""
+    stamp = F.lit(now).cast("timestamp") if now is not None else F.current_timestamp()
+    return df.withColumn("ingested_at", stamp)
+
+
 def with_event_date(trades: DataFrame) -> DataFrame:
     """Add the partition column of the raw trades table: the UTC event date."""
     return trades.withColumn("event_date", F.to_date("event_timestamp"))

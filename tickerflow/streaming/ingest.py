@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickerflow import config
 from tickerflow.schemas import RAW_TRADE_COLUMNS
+from tickerflow.sources.sinks import stamp_ingested_at
 from tickerflow.sources.topic import bad_messages, good_trades, parsed_messages
 from tickerflow.streaming.epochs import write_epoch
 
@@ -54,7 +55,7 @@ def ingest_batch(trades_table: str, quarantine_table: str):
             return
         parsed = parsed_messages(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            good = good_trades(parsed, keep_position=False).withColumn("ingested_at", F.current_timestamp())
+            good = stamp_ingested_at(good_trades(parsed, keep_position=False))
             good = good.select(*RAW_TRADE_COLUMNS).withColumn("event_date", F.to_date("event_timestamp"))
             write_epoch(good, trades_table, epoch, partition_by=["event_date"])
             write_epoch(bad_messages(parsed), quarantine_table, epoch)
