@@ -291,9 +291,14 @@ def quarantine_trade_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def replay_trades_to_topic(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Landed trades encoded as the producer's JSON messages."""
+    """Landed trades encoded as the producer's JSON messages and published to
+    an offline topic (one message per line); returns the published values."""
+    import os
+
     (raw,) = _tables(spark, base_dir, "raw_trades")
-    return topic.encode_trades(raw)
+    path = os.path.join(run_dir(spark, "replay_trades_to_topic"), "trades")
+    topic.publish_trades(raw, "text", path=path)
+    return spark.read.text(path)
 
 
 def backfill_trades_from_topic(spark: SparkSession, base_dir: str) -> DataFrame:

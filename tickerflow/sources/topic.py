@@ -148,16 +148,19 @@ def encode_trades(trades: DataFrame) -> DataFrame:
     return trades.select(value.alias("value"))
 
 
-def publish_trades(trades: DataFrame, fmt: str, options: dict[str, str], path: str | None = None) -> None:
+def publish_trades(trades: DataFrame, fmt: str = "text", options: dict[str, str] | None = None,
+                   path: str | None = None) -> None:
     """Publish trades as unkeyed JSON messages to the trade topic.
 
     ``fmt`` is ``kafka`` on a cluster with the Kafka connector (options hold
-    ``kafka.bootstrap.servers``); any file format writes the same ``value``
-    column to ``path`` for offline use.
+    ``kafka.bootstrap.servers``; the topic defaults to ``trades``); a file
+    format such as ``text`` writes the same ``value`` column, one message per
+    line, to ``path`` for offline use.  No key column is written.
     """
+    options = dict(options or {})
     out = encode_trades(trades)
-    writer = out.write.format(fmt).options(**options)
     if fmt == "kafka":
-        writer.option("topic", options.get("topic", config.TRADE_TOPIC)).save()
+        topic = options.pop("topic", config.TRADE_TOPIC)
+        out.write.format("kafka").options(**options).option("topic", topic).save()
     else:
-        writer.mode("append").save(path)
+        out.write.format(fmt).options(**options).mode("append").save(path)
