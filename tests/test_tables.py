@@ -73,3 +73,37 @@ def test_offline_scorer_agrees_with_stored_labels(spark, medium_dir):
     scored = LexiconScorer().score(news.withColumnRenamed("sentiment", "stored"), "headline")
     agree = scored.filter(F.lower("stored") == F.col("sentiment")).count() / scored.count()
     assert agree > 0.6
+
+
+class VerbModel:
+    """A made-up stand-in model for the test: probabilities by the headline's verb."""
+
+    TABLE = {"surges": (0.95, 0.025, 0.025), "slumps": (0.05, 0.9, 0.05), "holds": (0.15, 0.15, 0.7)}
+
+    def __call__(self):
+        def predict(texts):
+            out = []
+            for t in texts:
+                probs = (0.2, 0.2, 0.6)
+                for verb, p in self.TABLE.items():
+                    if verb in t.lower():
+                        probs = p
+                out.append(probs)
+            return out
+
+        return predict
+
+
+def test_model_scorer_runs_batched_inference(spark):
+    from tickerflow.operators.sentiment import ModelScorer, enrich_headlines
+    from tickerflow.schemas import RAW_HEADLINES
+
+    t = dt.datetime(2024, 3, 4, 12, 0)
+    rows = [(f"h{i}", title, {"id": None, "name": "Wire"}, None, None, f"u{i}", None, t, None, t)
+            for i, title in enumerate(["Nvidia surges", "Tesla slumps", "Apple holds", "Oil flat", None])]
+    headlines = spark.createDataFrame(rows, RAW_HEADLINES).repartition(3)
+    out = {r.article_id: r for r in enrich_headlines(headlines, ModelScorer(VerbModel(), batch_size=2)).collect()}
+    assert sorted(out) == ["h0", "h1", "h2", "h3"]
+    assert (out["h0"].sentiment, out["h0"].sentiment_score, out["h0"].ticker) == ("positive", 0.95, "NVDA")
+    assert (out["h1"].sentiment, out["h1"].sentiment_score, out["h1"].ticker) == ("negative", 0.9, "TSLA")
+    assert (out["h2"].sentiment, out["h3"].sentiment) == ("neutral", "neutral")

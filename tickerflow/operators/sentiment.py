@@ -4,10 +4,10 @@ Two scorers share one interface, ``scorer.score(df, text_col)``, which adds
 ``sentiment`` (positive, negative or neutral) and ``sentiment_score`` (the
 label's probability, rounded to 4 places):
 
-* ``FinbertScorer`` runs the pretrained financial sentiment model, exported
-  to ONNX with its tokenizer, as distributed batch inference with
-  ``mapInPandas``: each Python worker loads the model once and scores Arrow
-  batches, with input cut to 512 tokens.
+* ``ModelScorer`` runs a text classifier as distributed batch inference with
+  ``mapInPandas``; ``FinbertScorer`` gives it the pretrained financial
+  sentiment model exported to ONNX with its tokenizer, loaded once per
+  Python worker, with input cut to 512 tokens.
 * ``LexiconScorer`` is the offline default when no model files are present:
   cue words of financial headlines are counted with built-in expressions and
   turned into probabilities with a softmax, entirely in the JVM.  It is a
@@ -70,50 +70,34 @@ class LexiconScorer:
         return df.withColumn("sentiment", label).withColumn("sentiment_score", F.round(top, 4))
 
 
-class FinbertScorer:
-    """The pretrained financial sentiment model, run with ONNX Runtime.
+class ModelScorer:
+    """Distributed batch inference with any text classifier.
 
-    ``model_dir`` holds ``model.onnx`` and ``tokenizer.json``; it must be
-    readable from every executor.  Batches are tokenized with truncation to
-    ``max_tokens`` and scored together; the softmax top label and its
-    probability, rounded to 4 places, are returned.
+    ``factory`` is a picklable callable returning ``predict(texts) -> probs``,
+    an array of shape (len(texts), 3) in ``MODEL_LABELS`` order.  Each Python
+    worker calls the factory once per partition, so a model is loaded once
+    and reused for every Arrow batch; rows move between the JVM and Python
+    only as Arrow batches through ``mapInPandas``.
     """
 
-    def __init__(self, model_dir: str, max_tokens: int = config.SENTIMENT_MAX_TOKENS,
-                 batch_size: int = 64):
-        self.model_dir = model_dir
-        self.max_tokens = max_tokens
+    def __init__(self, factory, batch_size: int = 64):
+        self.factory = factory
         self.batch_size = batch_size
 
     def score(self, df: DataFrame, text_col: str) -> DataFrame:
-        model_dir, max_tokens, batch_size = self.model_dir, self.max_tokens, self.batch_size
+        factory, batch_size = self.factory, self.batch_size
         schema = StructType(df.schema.fields + [StructField("sentiment", StringType()),
                                                 StructField("sentiment_score", DoubleType())])
 
         def run(batches):
             import numpy as np
-            import onnxruntime as ort
-            from tokenizers import Tokenizer
-
-            tokenizer = Tokenizer.from_file(os.path.join(model_dir, "tokenizer.json"))
-            tokenizer.enable_truncation(max_tokens)
-            tokenizer.enable_padding()
-            session = ort.InferenceSession(os.path.join(model_dir, "model.onnx"))
-            inputs = {i.name for i in session.get_inputs()}
+
+            predict = factory()
             for pdf in batches:
-                labels, scores = [], []
                 texts = pdf[text_col].fillna("").tolist()
+                labels, scores = [], []
                 for start in range(0, len(texts), batch_size):
-                    enc = tokenizer.encode_batch(texts[start:start + batch_size])
-                    feed = {
-                        "input_ids": np.array([e.ids for e in enc], dtype=np.int64),
-                        "attention_mask": np.array([e.attention_mask for e in enc], dtype=np.int64),
-                    }
-                    if "token_type_ids" in inputs:
-                        feed["token_type_ids"] = np.array([e.type_ids for e in enc], dtype=np.int64)
-                    logits = session.run(None, {k: v for k, v in feed.items() if k in inputs})[0]
-                    z = np.exp(logits - logits.max(axis=1, keepdims=True))
-                    probs = z / z.sum(axis=1, keepdims=True)
+                    probs = np.asarray(predict(texts[start:start + batch_size]), dtype=float)
                     best = probs.argmax(axis=1)
                     labels += [MODEL_LABELS[i] for i in best]
                     scores += [round(float(p[i]), 4) for p, i in zip(probs, best)]
@@ -122,6 +106,49 @@ class FinbertScorer:
         return df.mapInPandas(run, schema)
 
 
+class OnnxFinbert:
+    """Picklable factory of the pretrained financial sentiment model.
+
+    ``model_dir`` holds ``model.onnx`` and ``tokenizer.json`` and must be
+    readable from every executor.  Input is cut to ``max_tokens`` tokens;
+    logits become probabilities with a softmax.
+    """
+
+    def __init__(self, model_dir: str, max_tokens: int = config.SENTIMENT_MAX_TOKENS):
+        self.model_dir = model_dir
+        self.max_tokens = max_tokens
+
+    def __call__(self):
+        import numpy as np
+        import onnxruntime as ort
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_file(os.path.join(self.model_dir, "tokenizer.json"))
+        tokenizer.enable_truncation(self.max_tokens)
+        tokenizer.enable_padding()
+        session = ort.InferenceSession(os.path.join(self.model_dir, "model.onnx"))
+        inputs = {i.name for i in session.get_inputs()}
+
+        def predict(texts):
+            enc = tokenizer.encode_batch(texts)
+            feed = {
+                "input_ids": np.array([e.ids for e in enc], dtype=np.int64),
+                "attention_mask": np.array([e.attention_mask for e in enc], dtype=np.int64),
+                "token_type_ids": np.array([e.type_ids for e in enc], dtype=np.int64),
+            }
+            logits = session.run(None, {k: v for k, v in feed.items() if k in inputs})[0]
+            z = np.exp(logits - logits.max(axis=1, keepdims=True))
+            return z / z.sum(axis=1, keepdims=True)
+
+        return predict
+
+
+def FinbertScorer(model_dir: str, max_tokens: int = config.SENTIMENT_MAX_TOKENS,
+                  batch_size: int = 64) -> ModelScorer:
+    """The pretrained financial sentiment model run with ONNX Runtime."""
+    return ModelScorer(OnnxFinbert(model_dir, max_tokens), batch_size)
+
+
 def default_scorer(model_dir: str | None = None):
     """The model scorer when its files exist, else the offline lexicon scorer."""
     if model_dir and os.path.exists(os.path.join(model_dir, "model.onnx")):
