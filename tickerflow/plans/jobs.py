@@ -491,3 +491,27 @@ def stream_news_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     if counted is None:
         counted = spark.createDataFrame([], live.COUNTED_SCHEMA)
     return live.hourly_news_sentiment(counted.drop("epoch"))
+
+
+# Market signals.
+
+def price_outlier_trades(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trades priced far from their ticker-hour median."""
+    from tickerflow.operators import signals
+
+    return signals.price_outlier_trades(stg_trades(spark, base_dir))
+
+
+def hourly_return_volatility(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Minute-to-minute close return statistics per ticker-hour."""
+    from tickerflow.operators import signals
+
+    return signals.hourly_return_volatility(stg_prices(spark, base_dir))
+
+
+def news_burst_hours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Unusually busy news hours per ticker with the hour's price move."""
+    from tickerflow.operators import signals
+
+    news_rows, bar_rows = _news_and_bars(spark, base_dir)
+    return signals.news_burst_hours(news_rows, bars.hourly_ohlcv(bar_rows))
