@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerflow import config
+from tickerflow.functions import market_session
 
 # The thirteen data tests: (model, column, test, accepted values or None).
 NOT_NULL_TESTS = (
@@ -224,3 +225,14 @@ def invalid_trades_report(raw_trades: DataFrame) -> DataFrame:
         .when(~F.coalesce(F.col("volume") > 0, F.lit(False)), "volume_not_positive")
     )
     return raw_trades.withColumn("reason", reason).filter(F.col("reason").isNotNull())
+
+
+def market_session_check(raw_trades: DataFrame) -> DataFrame:
+    """Trades whose stored session label, lower-cased, differs from the session
+    of their UTC event hour; a NULL label differs.  Trades without an event
+    time are not judged."""
+    rows = raw_trades.filter(F.col("event_timestamp").isNotNull()).select(
+        "trade_id", "ticker", "event_timestamp", "session",
+        market_session("event_timestamp").alias("expected_session"),
+    )
+    return rows.filter(~F.lower("session").eqNullSafe(F.col("expected_session")))

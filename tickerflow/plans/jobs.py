@@ -10,14 +10,20 @@ cluster's shared folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerflow.operators import activity, bars, dedup, news, quality, sentiment, staging
+from tickerflow.operators import activity, bars, dedup, news, quality, sentiment, signals, staging
+from tickerflow.operators.backfill import backfill_trades
+from tickerflow.operators.merge import merge_scored_news
 from tickerflow.plans import build, insights, marts
+from tickerflow.schemas import RAW_NEWS, RAW_TRADES
 from tickerflow.session import run_dir, use_utc
 from tickerflow.sources import sinks, topic
-from tickerflow.sources.tables import read_table
+from tickerflow.sources.tables import read_table, read_table_stream
+from tickerflow.streaming import ingest, live, scoring
+from tickerflow.streaming.epochs import latest_per_key, read_epochs, with_epoch
 
 
 def _tables(spark: SparkSession, base_dir: str, *names: str) -> list[DataFrame]:
@@ -170,16 +176,8 @@ def late_bar_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def market_session_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Trades whose stored session label disagrees with their UTC hour."""
-    from pyspark.sql import functions as F
-
-    from tickerflow.functions import market_session
-
     (raw,) = _tables(spark, base_dir, "raw_trades")
-    rows = raw.filter(F.col("event_timestamp").isNotNull()).select(
-        "trade_id", "ticker", "event_timestamp", "session",
-        market_session("event_timestamp").alias("expected_session"),
-    )
-    return rows.filter(~F.lower("session").eqNullSafe(F.col("expected_session")))
+    return quality.market_session_check(raw)
 
 
 # News reports.
@@ -249,7 +247,6 @@ def dedup_raw_trades(spark: SparkSession, base_dir: str) -> DataFrame:
 def dedup_scored_news(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per article, latest scoring, merged into the news table."""
     (raw,) = _tables(spark, base_dir, "raw_news")
-    from tickerflow.operators.merge import merge_scored_news
 
     return merge_scored_news(raw, run_dir(spark, "dedup_scored_news"))
 
@@ -293,8 +290,6 @@ def quarantine_trade_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 def replay_trades_to_topic(spark: SparkSession, base_dir: str) -> DataFrame:
     """Landed trades encoded as the producer's JSON messages and published to
     an offline topic (one message per line); returns the published values."""
-    import os
-
     (raw,) = _tables(spark, base_dir, "raw_trades")
     path = os.path.join(run_dir(spark, "replay_trades_to_topic"), "trades")
     topic.publish_trades(raw, "text", path=path)
@@ -304,8 +299,6 @@ def replay_trades_to_topic(spark: SparkSession, base_dir: str) -> DataFrame:
 def backfill_trades_from_topic(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load topic messages into a raw trades table, twice over the same
     offsets; the second run adds nothing."""
-    from tickerflow.operators.backfill import backfill_trades
-
     (msgs,) = _tables(spark, base_dir, "trade_messages")
     folder = run_dir(spark, "backfill_trades_from_topic")
     backfill_trades(msgs, folder)
@@ -355,17 +348,11 @@ def _await(query) -> None:
 
 def ingest_trade_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Decode the trade topic as a stream into a raw trades table."""
-    from tickerflow.streaming import ingest
-    from tickerflow.sources.tables import read_table_stream
-
     use_utc(spark)
     paths = ingest.ingest_paths(run_dir(spark, "ingest_trade_stream"))
     stream = read_table_stream(spark, base_dir, "trade_messages")
     _await(ingest.ingest_trade_stream(stream, paths["trades"], paths["quarantine"], paths["checkpoint"],
                                       trigger={"availableNow": True}))
-    from tickerflow.schemas import RAW_TRADES
-    from tickerflow.streaming.epochs import read_epochs
-
     table = read_epochs(spark, paths["trades"], RAW_TRADES)
     if table is None:
         return spark.createDataFrame([], RAW_TRADES)
@@ -374,11 +361,6 @@ def ingest_trade_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def score_news_stream(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
     """Score landed headlines not yet in the scored news table, as a stream."""
-    from tickerflow.schemas import RAW_NEWS
-    from tickerflow.sources.tables import read_table_stream
-    from tickerflow.streaming import scoring
-    from tickerflow.streaming.epochs import read_epochs
-
     (prior,) = _tables(spark, base_dir, "raw_news")
     paths = scoring.scoring_paths(run_dir(spark, "score_news_stream"))
     stream = read_table_stream(spark, base_dir, "raw_headlines")
@@ -398,13 +380,8 @@ def _end_of_input_marker(spark: SparkSession, folder: str) -> str:
     with this marker so its last minutes close too.  The marker's own minute
     never closes, so it never reaches the output.
     """
-    import datetime as _dt
-    import os
-
-    from tickerflow.schemas import RAW_TRADES
-
     path = os.path.join(folder, "end_of_input")
-    end = _dt.datetime(9999, 12, 31)
+    end = dt.datetime(9999, 12, 31)
     row = (None, None, None, 1.0, 1, None, None, None, "end-of-input", None, None, None, None, end, end)
     spark.createDataFrame([row], RAW_TRADES).write.parquet(path)
     return path
@@ -412,12 +389,6 @@ def _end_of_input_marker(spark: SparkSession, folder: str) -> str:
 
 def stream_minute_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     """Live one-minute bars of trades that are not late, replayed to the end."""
-    import os
-
-    from tickerflow.schemas import RAW_TRADES
-    from tickerflow.sources.tables import read_table_stream
-    from tickerflow.streaming import live
-
     use_utc(spark)
     folder = run_dir(spark, "stream_minute_bars")
     marker = spark.readStream.schema(RAW_TRADES).parquet(_end_of_input_marker(spark, folder))
@@ -429,8 +400,6 @@ def stream_minute_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     undated = read_table_stream(spark, base_dir, "raw_trades")
     _await(live.stream_unknown_minute_bars(undated, unknown, os.path.join(folder, "checkpoint_unknown"),
                                            trigger={"availableNow": True}))
-    from tickerflow.streaming.epochs import latest_per_key, read_epochs
-
     closed = spark.read.parquet(table).select(*bars.BAR_COLUMNS)
     open_bars = read_epochs(spark, unknown, closed.schema)
     if open_bars is None:
@@ -440,13 +409,6 @@ def stream_minute_bars(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dedup_trade_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Landed trades as a stream with redelivered trade_ids dropped."""
-    import os
-
-    from tickerflow.schemas import RAW_TRADES
-    from tickerflow.sources.tables import read_table_stream
-    from tickerflow.streaming import live
-    from tickerflow.streaming.epochs import read_epochs
-
     use_utc(spark)
     folder = run_dir(spark, "dedup_trade_stream")
     table = os.path.join(folder, "trades")
@@ -458,12 +420,6 @@ def dedup_trade_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_trade_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """The hourly activity mart maintained by a stream over landed trades."""
-    import os
-
-    from tickerflow.sources.tables import read_table_stream
-    from tickerflow.streaming import live
-    from tickerflow.streaming.epochs import latest_per_key, with_epoch
-
     use_utc(spark)
     folder = run_dir(spark, "stream_trade_activity")
     table = os.path.join(folder, "activity")
@@ -476,12 +432,6 @@ def stream_trade_activity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_news_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly news sentiment per ticker, each article counted once, from a stream."""
-    import os
-
-    from tickerflow.sources.tables import read_table_stream
-    from tickerflow.streaming import live
-    from tickerflow.streaming.epochs import read_epochs
-
     use_utc(spark)
     folder = run_dir(spark, "stream_news_sentiment")
     table = os.path.join(folder, "counted")
@@ -497,21 +447,15 @@ def stream_news_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def price_outlier_trades(spark: SparkSession, base_dir: str) -> DataFrame:
     """Trades priced far from their ticker-hour median."""
-    from tickerflow.operators import signals
-
     return signals.price_outlier_trades(stg_trades(spark, base_dir))
 
 
 def hourly_return_volatility(spark: SparkSession, base_dir: str) -> DataFrame:
     """Minute-to-minute close return statistics per ticker-hour."""
-    from tickerflow.operators import signals
-
     return signals.hourly_return_volatility(stg_prices(spark, base_dir))
 
 
 def news_burst_hours(spark: SparkSession, base_dir: str) -> DataFrame:
     """Unusually busy news hours per ticker with the hour's price move."""
-    from tickerflow.operators import signals
-
     news_rows, bar_rows = _news_and_bars(spark, base_dir)
     return signals.news_burst_hours(news_rows, bars.hourly_ohlcv(bar_rows))
