@@ -23,7 +23,7 @@ from tickerflow.session import run_dir, use_utc
 from tickerflow.sources import sinks, topic
 from tickerflow.sources.tables import read_table, read_table_stream
 from tickerflow.streaming import ingest, live, scoring
-from tickerflow.streaming.epochs import latest_per_key, read_epochs, with_epoch
+from tickerflow.streaming.epochs import latest_per_key, read_epochs
 
 
 def _tables(spark: SparkSession, base_dir: str, *names: str) -> list[DataFrame]:
@@ -400,7 +400,8 @@ def stream_minute_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     undated = read_table_stream(spark, base_dir, "raw_trades")
     _await(live.stream_unknown_minute_bars(undated, unknown, os.path.join(folder, "checkpoint_unknown"),
                                            trigger={"availableNow": True}))
-    closed = spark.read.parquet(table).select(*bars.BAR_COLUMNS)
+    closed = spark.read.schema(bars.stg_prices(read_table(spark, base_dir, "raw_trades")).schema).parquet(table)
+    closed = closed.select(*bars.BAR_COLUMNS)
     open_bars = read_epochs(spark, unknown, closed.schema)
     if open_bars is None:
         return closed
@@ -426,7 +427,9 @@ def stream_trade_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     updates = live.trade_activity_updates(read_table_stream(spark, base_dir, "raw_trades"))
     _await(live.stream_trade_activity(read_table_stream(spark, base_dir, "raw_trades"), table,
                                       os.path.join(folder, "checkpoint"), trigger={"availableNow": True}))
-    written = spark.read.schema(with_epoch(updates.schema)).parquet(table)
+    written = read_epochs(spark, table, updates.schema)
+    if written is None:
+        return spark.createDataFrame([], updates.schema)
     return latest_per_key(written, list(activity.HOUR_KEYS)).select(*activity.ACTIVITY_COLUMNS)
 
 

@@ -60,7 +60,7 @@ def publish_table(df: DataFrame, name: str, folder: str, partition_by: list[str]
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    table = spark.read.schema(df.schema).parquet(path) if not partition_by else spark.read.parquet(path)
+    table = spark.read.schema(df.schema).parquet(path).select(*df.columns)
     table.createOrReplaceTempView(name)
     return table
 
