@@ -95,3 +95,25 @@ def test_ai_sector_pulse(models):
     assert rows[(11,)].total_ai_articles is None and rows[(11,)].nvda_close == 107.1
     assert rows[(12,)].total_ai_articles == 1 and rows[(12,)].nvda_close is None
     assert rows[(14,)].major_ai_event is False
+
+
+def test_forward_prices_cross_midnight(spark):
+    import datetime as dt
+
+    from tickerflow.schemas import RAW_NEWS, RAW_TRADES
+
+    def trade(tid, price, ts):
+        return (tid, "MSFT", "buy", price, 10, None, None, None, "u", "algo", "market", 5, "regular", ts, ts)
+
+    late = dt.datetime(2024, 3, 4, 22, 30, 10)
+    trades = spark.createDataFrame([
+        trade("a", 400.0, late),
+        trade("b", 404.0, dt.datetime(2024, 3, 4, 23, 30, 40)),
+        trade("c", 390.0, dt.datetime(2024, 3, 5, 2, 30, 59)),
+    ], RAW_TRADES)
+    news = spark.createDataFrame([("n", "MSFT", "Microsoft gains", "Wire", dt.datetime(2024, 3, 4, 22, 30, 45),
+                                   late, "positive", 0.9)], RAW_NEWS)
+    row = mart_stock_sentiment(stg_news(news), stg_prices(trades)).first()
+    assert (row.price_at_news, row.price_1hr_later, row.price_4hr_later) == (400.0, 404.0, 390.0)
+    assert row.pct_change_4hr == pytest.approx(-2.5)
+    assert (row.sentiment_correct_1hr, row.sentiment_correct_4hr) == (True, False)
