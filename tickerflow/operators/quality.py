@@ -226,7 +226,7 @@ def invalid_trades_report(raw_trades: DataFrame) -> DataFrame:
 def market_session_check(raw_trades: DataFrame) -> DataFrame:
     """Trades whose stored session label, lower-cased, differs from the session
     of their UTC event hour; a NULL label differs.  Trades without an event
-    time are not judged."""
+    time are skipped."""
     rows = raw_trades.filter(F.col("event_timestamp").isNotNull()).select(
         "trade_id", "ticker", "event_timestamp", "session",
         market_session("event_timestamp").alias("expected_session"),
