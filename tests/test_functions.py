@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tickerflow.functions import div0, is_ai_stock, major_ai_event, market_session, sentiment_numeric, tag_ticker
 from tickerflow.operators.bars import volume_spike
 
+# Made-up headlines for the test, each with the tag the keyword rule gives.
 TAG_CASES = [
     ("Apple sues Tesla", "AAPL"),
     ("Nvidia revenue soars", "TSLA"),

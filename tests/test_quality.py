@@ -24,8 +24,9 @@ def test_clean_models_pass(spark):
 
 def test_injected_faults_are_reported(spark):
     t0 = dt.datetime(2024, 1, 2, 9, 0, 0)
+    # Made-up rows for the test: a repeated trade_id, an unknown and a padded
+    # ticker, an upper-case type; a NULL action passes.
     bad_trades = TRADES + [
-        # A repeated trade_id, an unknown and a padded ticker, an upper-case type; a NULL action passes.
         ("t1", "NVDA", "buy", 100.0, 10, 99.99, 100.01, 0.02, "u", "retail", "market", 5, "regular", t0, t0),
         ("t10", "FB", None, 10.0, 1, None, None, None, "u", "retail", "market", 5, "regular", t0, t0),
         ("t11", "nvda ", "hold", 10.0, 1, None, None, None, "u", "ROBOT", "market", 5, "regular", t0, t0),

@@ -111,6 +111,8 @@ def test_activity_stream_equals_batch_mart(spark, tables_dir, tmp_path):
 
 
 def test_minute_bars_drop_too_late_trades(spark, tmp_path):
+    # Made-up trades: one on time, one landing 30 minutes late, one in a later
+    # minute, and the end-of-input marker that closes the open minutes.
     t0 = dt.datetime(2024, 3, 4, 10, 0, 15)
     rows = [
         ("a", "NVDA", "buy", 10.0, 1, None, None, None, "u", "algo", "market", 1, "regular", t0, t0),
@@ -172,3 +174,15 @@ def test_news_sentiment_stream_counts_articles_once(spark, odd_dir, tmp_path):
     counted = read_epochs(spark, out, live.COUNTED_SCHEMA)
     assert counted.groupBy("article_id").count().filter("count > 1").count() == 0
     assert counted.select("article_id").distinct().count() == raw.select("article_id").distinct().count()
+
+
+def test_replayed_epoch_keeps_its_committed_output(spark, tmp_path):
+    from tickerflow.streaming.epochs import write_epoch
+
+    table = str(tmp_path / "t")
+    first = spark.createDataFrame([(1,), (2,)], "x int")
+    write_epoch(first, table, 0)
+    write_epoch(spark.createDataFrame([(9,)], "x int"), table, 0)
+    write_epoch(spark.createDataFrame([(3,)], "x int"), table, 1)
+    got = sorted((r.x, r.epoch) for r in spark.read.parquet(table).collect())
+    assert got == [(1, 0), (2, 0), (3, 1)]

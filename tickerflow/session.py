@@ -72,3 +72,21 @@ def run_dir(spark: SparkSession, job: str) -> str:
 def table_dir(spark: SparkSession, name: str) -> str:
     """Location of a managed table in the shared folder."""
     return os.path.join(shared_dir(spark), "tables", name)
+
+
+def _file_system(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any file system Spark can reach."""
+    fs, hpath = _file_system(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is an existing file (not a folder)."""
+    fs, hpath = _file_system(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerflow.schemas import RAW_NEWS_COLUMNS, RAW_TRADE_COLUMNS
+from tickerflow.session import path_exists
 
 
 def stamp_ingested_at(df: DataFrame, now=None) -> DataFrame:
@@ -84,11 +85,6 @@ def materialize(df: DataFrame, name: str, kind: str, folder: str | None = None)
 
 def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing was written yet."""
-    if not os.path.exists(path) and "://" not in path:
+    if not path_exists(spark, path):
         return None
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
+    return spark.read.schema(schema).parquet(path)

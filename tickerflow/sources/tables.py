@@ -7,17 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerflow.schemas import TABLES
+from tickerflow.session import is_file, path_exists
 
 # Source names of the freshness checks and the tables they read.
 SOURCES = {"trades": "raw_trades", "news": "raw_news"}
 
 
-def table_path(base_dir: str, name: str) -> str:
-    """Location of a landed table under ``base_dir``: a Parquet file or folder."""
+def table_path(spark: SparkSession, base_dir: str, name: str) -> str:
+    """Location of a landed table under ``base_dir``: ``<name>.parquet`` (a
+    file or folder) when present, else the folder ``<name>``."""
     single = os.path.join(base_dir, f"{name}.parquet")
-    if os.path.exists(single) or "://" in base_dir:
-        return single
-    return os.path.join(base_dir, name)
+    return single if path_exists(spark, single) else os.path.join(base_dir, name)
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -26,7 +26,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     Filters and column selections applied later are pushed into the Parquet
     scan by the optimizer.
     """
-    return spark.read.schema(TABLES[name]).parquet(table_path(base_dir, name))
+    return spark.read.schema(TABLES[name]).parquet(table_path(spark, base_dir, name))
 
 
 def read_source(spark: SparkSession, base_dir: str, source: str) -> DataFrame:
@@ -45,6 +45,6 @@ def read_table_stream(spark: SparkSession, base_dir: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     single = os.path.join(base_dir, f"{name}.parquet")
-    if os.path.isfile(single):
+    if is_file(spark, single):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
-    return reader.parquet(table_path(base_dir, name))
+    return reader.parquet(table_path(spark, base_dir, name))

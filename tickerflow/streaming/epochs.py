@@ -1,8 +1,11 @@
 """Epoch-keyed output of ``foreachBatch`` sinks.
 
-Each micro-batch writes under ``<table>/epoch=<id>``.  A batch replayed after
-a failure overwrites its own epoch folder, which only that batch writes, and
-reads of earlier output skip the current epoch, so a replay is idempotent.
+Each micro-batch writes under ``<table>/epoch=<id>``.  Spark's commit
+protocol makes the data files and the ``_SUCCESS`` marker appear only when
+the write job commits, so a batch replayed after a failure finds either a
+complete epoch folder, which it keeps, or none, which it writes.  Reads of
+earlier output skip the current epoch.  A replay is therefore idempotent and
+never deletes anything.
 """
 
 from __future__ import annotations
@@ -13,31 +16,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tickerflow.session import path_exists
+
 
 def with_epoch(schema: StructType) -> StructType:
     return StructType(schema.fields + [StructField("epoch", LongType())])
 
 
 def write_epoch(df: DataFrame, table: str, epoch: int, partition_by: list[str] | None = None) -> None:
-    """Write one micro-batch's rows to its epoch folder of ``table``."""
-    writer = df.write.mode("overwrite")
+    """Write one micro-batch's rows to its epoch folder of ``table``, unless an
+    earlier attempt of the same batch already committed it."""
+    folder = os.path.join(table, f"epoch={epoch}")
+    if path_exists(df.sparkSession, os.path.join(folder, "_SUCCESS")):
+        return
+    writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(os.path.join(table, f"epoch={epoch}"))
+    writer.parquet(folder)
 
 
 def read_epochs(spark: SparkSession, table: str, schema: StructType,
                 before: int | None = None) -> DataFrame | None:
     """Rows of all epochs of ``table`` (only those before ``before`` if set),
     or None when nothing was written yet."""
-    if not os.path.isdir(table) and "://" not in table:
+    if not path_exists(spark, table):
         return None
-    try:
-        df = spark.read.schema(with_epoch(schema)).parquet(table)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
+    df = spark.read.schema(with_epoch(schema)).parquet(table)
     if before is not None:
         df = df.filter(F.col("epoch") < before)
     return df
