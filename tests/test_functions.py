@@ -81,3 +81,11 @@ def test_volume_spike_boundary(spark):
                                   "ticker string, price_hour int, hour_volume bigint, n_bars bigint")
     # Baseline 10, so hour 1 is exactly twice the baseline: not a spike.
     assert {r.price_hour: r.volume_spike for r in volume_spike(exact).collect()}[1] is False
+
+
+def test_market_session_in_another_zone(spark):
+    # 13:30 UTC is 08:30 in New York in March before daylight saving: pre-market there.
+    ts = dt.datetime(2024, 3, 4, 13, 30)
+    row = spark.createDataFrame([(ts,)], "ts timestamp").select(
+        market_session("ts").alias("utc"), market_session("ts", "America/New_York").alias("ny")).first()
+    assert (row.utc, row.ny) == ("regular", "pre_market")

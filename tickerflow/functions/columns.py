@@ -56,14 +56,15 @@ def minute_start(ts: Column | str) -> Column:
     return F.date_trunc("minute", _col(ts))
 
 
-def market_session(ts: Column | str) -> Column:
-    """Market session of an instant by its UTC hour.
+def market_session(ts: Column | str, tz: str = "UTC") -> Column:
+    """Market session of an instant by its hour in zone ``tz`` (UTC by default).
 
     Hours 4-8 are ``pre_market``, 9-15 ``regular`` and all others
     ``after_hours``, an unknown (NULL) instant included; weekends are not
-    special.
+    special.  The hour is read in a UTC session.
     """
-    hour = F.hour(_col(ts))
+    local = _col(ts) if tz == "UTC" else F.from_utc_timestamp(_col(ts), tz)
+    hour = F.hour(local)
     pre_lo, pre_hi = config.PRE_MARKET_HOURS
     reg_lo, reg_hi = config.REGULAR_HOURS
     return (

@@ -26,19 +26,31 @@ def trade_order() -> Column:
     return F.struct("event_timestamp", "trade_id", "price")
 
 
-def bar_aggregates() -> list[Column]:
-    """Open, high, low, close, volume, VWAP and count of a group of trades."""
+def bar_open_close() -> list[Column]:
+    """Price of the first and the last trade of the group in trade order."""
+    return [F.min_by("price", trade_order()).alias("open"), F.max_by("price", trade_order()).alias("close")]
+
+
+def bar_range_volume() -> list[Column]:
+    """Highest and lowest price, total volume and number of trades."""
     return [
-        F.min_by("price", trade_order()).alias("open"),
         F.max("price").alias("high"),
         F.min("price").alias("low"),
-        F.max_by("price", trade_order()).alias("close"),
         F.sum("volume").alias("total_volume"),
-        F.try_divide(exact_value_sum("price", "volume"), F.sum("volume").cast("double")).alias("vwap"),
         F.count(F.lit(1)).alias("trade_count"),
     ]
 
 
+def bar_vwap() -> list[Column]:
+    """Volume-weighted average price: exact ``sum(price * volume) / sum(volume)``."""
+    return [F.try_divide(exact_value_sum("price", "volume"), F.sum("volume").cast("double")).alias("vwap")]
+
+
+def bar_aggregates() -> list[Column]:
+    """Open, high, low, close, volume, VWAP and count of a group of trades."""
+    return bar_open_close() + bar_range_volume() + bar_vwap()
+
+
 def bars_from_trades(trades: DataFrame) -> DataFrame:
     """Minute bars of already filtered trades."""
     keyed = trades.select(

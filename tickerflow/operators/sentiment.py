@@ -156,11 +156,15 @@ def default_scorer(model_dir: str | None = None):
     return LexiconScorer()
 
 
+def score_sentiment(df: DataFrame, text_col: str, scorer=None) -> DataFrame:
+    """Add ``sentiment`` and ``sentiment_score`` for the text in ``text_col``."""
+    return (scorer or LexiconScorer()).score(df, text_col)
+
+
 def score_headline_sentiment(headlines: DataFrame, scorer=None, text_col: str = "title") -> DataFrame:
     """Headlines with a title, each with its sentiment label and confidence."""
-    scorer = scorer or LexiconScorer()
     rows = headlines.filter(F.col(text_col).isNotNull()).select("raw_id", text_col)
-    return scorer.score(rows, text_col)
+    return score_sentiment(rows, text_col, scorer)
 
 
 def enrich_headlines(raw_headlines: DataFrame, scorer=None, now: dt.datetime | None = None) -> DataFrame:
@@ -169,9 +173,7 @@ def enrich_headlines(raw_headlines: DataFrame, scorer=None, now: dt.datetime | N
     Only the four scorer columns are read; the title is kept unchanged.
     ``ingested_at`` is ``now`` or the scoring time.
     """
-    scorer = scorer or LexiconScorer()
-    rows = extract_headlines(raw_headlines)
-    scored = scorer.score(rows, "title")
+    scored = score_sentiment(extract_headlines(raw_headlines), "title", scorer)
     out = scored.select(
         F.col("raw_id").alias("article_id"),
         tag_ticker("title").alias("ticker"),

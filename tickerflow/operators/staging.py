@@ -105,8 +105,17 @@ def confident_news(raw_news: DataFrame, min_score: float = config.MIN_SENTIMENT_
 def stg_news(raw_news: DataFrame, min_score: float = config.MIN_SENTIMENT_SCORE) -> DataFrame:
     """One row per confident scored row: upper-cased ticker, headline trimmed of
     spaces, lower-cased label, polarity from the raw label, UTC time parts."""
-    out = confident_news(raw_news, min_score)
-    return out.select(
+    return normalize_news(confident_news(raw_news, min_score))
+
+
+def normalize_news(news: DataFrame) -> DataFrame:
+    """Upper-case the ticker, trim spaces (only) off the headline, lower-case
+    the label, rename the outlet, and add polarity and UTC time parts.
+
+    Polarity reads the raw label, so ``POSITIVE`` shows as ``positive`` but
+    scores 0.
+    """
+    return news.select(
         "article_id",
         F.upper("ticker").alias("ticker"),
         F.trim("headline").alias("headline"),
