@@ -99,10 +99,10 @@ def test_malformed_messages_get_their_reason(spark):
         json.dumps(missing).encode(), _good(price="1.5"), _good(volume=2.5), _good(ticker=7),
         _good(event_timestamp="2024-03-04 14:30:05"), _good(event_timestamp="2024-03-04T14:30:05"),
         _good(event_timestamp=None), _good(extra="kept out"), _good(event_timestamp="2024-03-04T09:30:05.5-05:00"),
-        None,
+        None, _good(volume=7).replace(b'"volume": 7', b'"volume": 1e3'),
     ]
     reasons = ["bad_encoding", "bad_json", "bad_json", "bad_json", "bad_json", "missing_key", "wrong_type",
-               "wrong_type", "wrong_type", "bad_timestamp", "bad_timestamp", None, None, None, "bad_json"]
+               "wrong_type", "wrong_type", "bad_timestamp", "bad_timestamp", None, None, None, "bad_json", None]
     df = _messages(spark, payloads)
     bad = {r.msg_offset: r.reason for r in quarantine_trades(df).collect()}
     good = {r.msg_offset: r for r in decode_trades(df).collect()}
@@ -111,6 +111,7 @@ def test_malformed_messages_get_their_reason(spark):
     assert good[11].event_timestamp is None
     assert good[13].event_timestamp == dt.datetime(2024, 3, 4, 14, 30, 5, 500000)
     assert good[12].price == 1.5
+    assert good[15].volume == 1000
 
 
 def test_replay_round_trip(spark, odd_dir):

@@ -36,14 +36,20 @@ def _field(doc: Column, name: str) -> Column:
     return F.try_variant_get(doc, f"$.{name}", "variant")
 
 
-def _type_ok(kind: Column, name: str) -> Column:
-    """A value's variant type (``VOID`` for JSON null) suits the field."""
+def _type_ok(kind: Column, name: str, doc: Column) -> Column:
+    """A value's variant type (``VOID`` for JSON null) suits the field.
+
+    An integral number is one without a fractional part, so ``3.0`` and
+    ``1e3`` are integral while ``2.5`` is not.
+    """
     if name in _STRING_FIELDS:
         typed = kind == "STRING"
     elif name in _DOUBLE_FIELDS:
         typed = kind.rlike(_NUMBER_TYPE)
     else:
-        typed = kind.rlike(_INTEGRAL_TYPE)
+        value = F.try_variant_get(doc, f"$.{name}", "double")
+        whole = F.coalesce(kind.isin("DOUBLE", "FLOAT") & (value == F.floor(value)), F.lit(False))
+        typed = kind.rlike(_INTEGRAL_TYPE) | whole
     return (kind == "VOID") | typed
 
 
@@ -83,7 +89,7 @@ def parsed_messages(messages: DataFrame) -> DataFrame:
     types_ok = None
     for name in TRADE_FIELD_NAMES:
         present = kinds[name].isNotNull()
-        ok = _type_ok(kinds[name], name)
+        ok = _type_ok(kinds[name], name, doc)
         has_all = present if has_all is None else has_all & present
         types_ok = ok if types_ok is None else types_ok & ok
     ts_ok = (kinds["event_timestamp"] == "VOID") | F.col("_event_ts").isNotNull()
