@@ -42,9 +42,6 @@ ACCEPTED_VALUES_TESTS = (
 # Day column of each model, used to trace NULLs to loads.
 MODEL_DAY = {"stg_trades": "trade_date", "stg_news": "news_date", "stg_prices": "price_date"}
 
-REPORT_SCHEMA = "model string, column_name string, test string, failures bigint, passed boolean"
-
-
 def check_not_null(df: DataFrame, column: str) -> DataFrame:
     """Rows where ``column`` is NULL."""
     return df.filter(F.col(column).isNull())

@@ -69,11 +69,6 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(shared_dir(spark), "runs", f"{job}-{uuid.uuid4().hex[:12]}")
 
 
-def table_dir(spark: SparkSession, name: str) -> str:
-    """Location of a managed table in the shared folder."""
-    return os.path.join(shared_dir(spark), "tables", name)
-
-
 def _file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -26,7 +26,6 @@ REASONS = ("bad_encoding", "bad_json", "missing_key", "wrong_type", "bad_timesta
 
 _STRING_FIELDS = tuple(f.name for f in TRADE_FIELDS.fields if f.dataType.typeName() in ("string", "timestamp"))
 _DOUBLE_FIELDS = tuple(f.name for f in TRADE_FIELDS.fields if f.dataType.typeName() == "double")
-_LONG_FIELDS = tuple(f.name for f in TRADE_FIELDS.fields if f.dataType.typeName() == "long")
 
 _INTEGRAL_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,0\))$"
 _NUMBER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"

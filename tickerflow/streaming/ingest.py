@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickerflow import config
-from tickerflow.schemas import RAW_TRADE_COLUMNS
+from tickerflow.schemas import RAW_TRADE_COLUMNS, TRADE_MESSAGES
 from tickerflow.sources.sinks import stamp_ingested_at
 from tickerflow.sources.topic import bad_messages, good_trades, parsed_messages
 from tickerflow.streaming.epochs import write_epoch
@@ -40,7 +40,7 @@ def read_trade_stream(spark: SparkSession, fmt: str = "kafka", options: dict[str
             F.col("offset").alias("msg_offset"), F.col("partition").alias("msg_partition"),
             "topic", F.col("timestamp").alias("msg_timestamp"), F.col("value").alias("payload"),
         )
-    return spark.readStream.format(fmt).options(**options).load(path)
+    return spark.readStream.format(fmt).schema(TRADE_MESSAGES).options(**options).load(path)
 
 
 def ingest_batch(trades_table: str, quarantine_table: str):
