@@ -111,8 +111,7 @@ def test_activity_stream_equals_batch_mart(spark, tables_dir, tmp_path):
 
 
 def test_minute_bars_drop_too_late_trades(spark, tmp_path):
-    # Made-up trades: one on time, one landing 30 minutes late, one in a later
-    # minute, and the end-of-input marker that closes the open minutes.
+    # Made-up trades: one on time, one landing 30 minutes late, one in a later minute.
     t0 = dt.datetime(2024, 3, 4, 10, 0, 15)
     rows = [
         ("a", "NVDA", "buy", 10.0, 1, None, None, None, "u", "algo", "market", 1, "regular", t0, t0),
@@ -120,21 +119,41 @@ def test_minute_bars_drop_too_late_trades(spark, tmp_path):
          t0 + dt.timedelta(seconds=5), t0 + dt.timedelta(minutes=30)),
         ("c", "NVDA", "buy", 11.0, 1, None, None, None, "u", "algo", "market", 1, "regular",
          t0 + dt.timedelta(minutes=20), t0 + dt.timedelta(minutes=21)),
-        ("end", None, None, 1.0, 1, None, None, None, "u", None, None, None, None,
-         dt.datetime(9999, 12, 31), dt.datetime(9999, 12, 31)),
     ]
+    trades = spark.createDataFrame(rows, RAW_TRADES)
     src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
-    land(spark.createDataFrame(rows, RAW_TRADES), src, "part1")
+    land(trades, src, "part1")
     stream = spark.readStream.schema(RAW_TRADES).option("recursiveFileLookup", "true").parquet(src)
-    run(live.stream_minute_bars(stream, out, ck, NOW))
-    got = {r.bar_timestamp: r for r in spark.read.parquet(out).collect()}
+    query = live.stream_minute_bars(stream, out, ck, NOW)
+    run(query)
+    emitted = {r.bar_timestamp: r for r in spark.read.parquet(out).collect()}
+    still_open = {r.bar_timestamp: r for r in live.open_minute_bars(trades, live.last_watermark(query)).collect()}
+    assert not emitted.keys() & still_open.keys()
+    got = {**emitted, **still_open}
     first = got[dt.datetime(2024, 3, 4, 10, 0)]
     assert (first.trade_count, first.close) == (1, 10.0)
-    batch = {r.bar_timestamp: r for r in bars.stg_prices(spark.createDataFrame(rows[:3], RAW_TRADES)).collect()}
+    batch = {r.bar_timestamp: r for r in bars.stg_prices(trades).collect()}
     assert batch[dt.datetime(2024, 3, 4, 10, 0)].trade_count == 2
     assert got[dt.datetime(2024, 3, 4, 10, 20)].trade_count == 1
 
 
+def test_minute_bar_stream_and_close_equal_batch_bars_of_on_time_trades(spark, odd_dir, tmp_path):
+    trades = read_table(spark, odd_dir, "raw_trades")
+    first, second = split_by(trades, "ingested_at")
+    src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
+    land(first, src, "part1")
+    land(second, src, "part2")
+    stream = spark.readStream.schema(RAW_TRADES).option("recursiveFileLookup", "true") \
+        .option("maxFilesPerTrigger", "1").parquet(src)
+    query = live.stream_minute_bars(stream, out, ck, NOW)
+    run(query)
+    emitted = spark.read.schema(bars.stg_prices(trades).schema).parquet(out)
+    assert emitted.count() > 0
+    final = emitted.unionByName(live.open_minute_bars(trades, live.last_watermark(query)))
+    on_time = trades.filter(~bars.late_trade())
+    assert same(final, bars.stg_prices(on_time))
+
+
 def test_scoring_stream_scores_each_article_once(spark, tables_dir, tmp_path):
     headlines = read_table(spark, tables_dir, "raw_headlines")
     prior = read_table(spark, tables_dir, "raw_news")

@@ -19,7 +19,7 @@ from tickerflow.operators.backfill import backfill_trades
 from tickerflow.operators.merge import merge_scored_news
 from tickerflow.plans import build, insights, marts
 from tickerflow.schemas import RAW_NEWS, RAW_TRADES
-from tickerflow.session import run_dir, use_utc
+from tickerflow.session import path_exists, run_dir, use_utc
 from tickerflow.sources import sinks, topic
 from tickerflow.sources.tables import read_table, read_table_stream
 from tickerflow.streaming import ingest, live, scoring
@@ -373,39 +373,27 @@ def score_news_stream(spark: SparkSession, base_dir: str, model_dir: str | None
     return table.select(*RAW_NEWS.fieldNames())
 
 
-def _end_of_input_marker(spark: SparkSession, folder: str) -> str:
-    """A one-row trade far in the future that closes every open minute.
+def stream_minute_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Live one-minute bars of trades that are not late, replayed to the end.
 
-    A live stream closes minutes as newer trades land; a finite replay ends
-    with this marker so its last minutes close too.  The marker's own minute
-    never closes, so it never reaches the output.
+    The stream emits every bar whose minute closed under its watermark; once
+    the whole table is read, the bars still open (the last minutes, and
+    trades without an event time) are final and are added from the same
+    table.
     """
-    path = os.path.join(folder, "end_of_input")
-    end = dt.datetime(9999, 12, 31)
-    row = (None, None, None, 1.0, 1, None, None, None, "end-of-input", None, None, None, None, end, end)
-    spark.createDataFrame([row], RAW_TRADES).write.parquet(path)
-    return path
-
-
-def stream_minute_bars(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Live one-minute bars of trades that are not late, replayed to the end."""
     use_utc(spark)
     folder = run_dir(spark, "stream_minute_bars")
-    marker = spark.readStream.schema(RAW_TRADES).parquet(_end_of_input_marker(spark, folder))
-    trades = read_table_stream(spark, base_dir, "raw_trades").unionByName(marker)
     table = os.path.join(folder, "bars")
-    _await(live.stream_minute_bars(trades, table, os.path.join(folder, "checkpoint"),
-                                   trigger={"availableNow": True}))
-    unknown = os.path.join(folder, "unknown_minute_bars")
-    undated = read_table_stream(spark, base_dir, "raw_trades")
-    _await(live.stream_unknown_minute_bars(undated, unknown, os.path.join(folder, "checkpoint_unknown"),
-                                           trigger={"availableNow": True}))
-    closed = spark.read.schema(bars.stg_prices(read_table(spark, base_dir, "raw_trades")).schema).parquet(table)
-    closed = closed.select(*bars.BAR_COLUMNS)
-    open_bars = read_epochs(spark, unknown, closed.schema)
-    if open_bars is None:
-        return closed
-    return closed.unionByName(latest_per_key(open_bars, ["ticker"]).select(*bars.BAR_COLUMNS))
+    query = live.stream_minute_bars(read_table_stream(spark, base_dir, "raw_trades"), table,
+                                    os.path.join(folder, "checkpoint"), trigger={"availableNow": True})
+    _await(query)
+    raw = read_table(spark, base_dir, "raw_trades")
+    still_open = live.open_minute_bars(raw, live.last_watermark(query))
+    still_open = still_open.select(*bars.BAR_COLUMNS)
+    if not path_exists(spark, table):
+        return still_open
+    closed = spark.read.schema(still_open.schema).parquet(table).select(*bars.BAR_COLUMNS)
+    return closed.unionByName(still_open)
 
 
 def dedup_trade_stream(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 * ``stream_minute_bars``: one-minute bars in append mode.  The watermark on
   event time lets Spark emit a bar and drop its state once its minute can no
   longer change; trades landing more than ten minutes late are left out.
+  When a finite input ends, ``open_minute_bars`` gives the bars still open.
 * ``stream_trade_activity``: the hourly activity mart as a stateful
   aggregation in update mode; each micro-batch upserts only the hours its
   trades touched.
@@ -13,6 +14,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,7 +24,7 @@ from pyspark.sql.types import StructType
 from tickerflow import config
 from tickerflow.functions import sentiment_numeric
 from tickerflow.operators.activity import HOUR_KEYS, activity_aggregates, finish_activity
-from tickerflow.operators.bars import bar_aggregates, late_trade
+from tickerflow.operators.bars import bar_aggregates, bars_from_trades, late_trade
 from tickerflow.operators.dedup import first_landed_order
 from tickerflow.operators.news import hourly_sentiment
 from tickerflow.operators.staging import priced_trade, stg_trades
@@ -64,33 +67,30 @@ def stream_minute_bars(trades: DataFrame, table: str, checkpoint: str, trigger:
     )
 
 
-def unknown_minute_bars(trades: DataFrame) -> DataFrame:
-    """Bars of priced trades without an event time, one per ticker.
+def last_watermark(query: StreamingQuery) -> dt.datetime:
+    """The event-time watermark that the query's last micro-batch applied
+    (the epoch when the query never set one)."""
+    progress = query.lastProgress or {}
+    text = (progress.get("eventTime") or {}).get("watermark")
+    if not text:
+        return dt.datetime(1970, 1, 1)
+    return dt.datetime.fromisoformat(text.replace("Z", "+00:00")).astimezone(dt.timezone.utc).replace(tzinfo=None)
 
-    They have no minute, so no watermark can close them; they are kept as a
-    small update-mode aggregation (one state entry per ticker) whose latest
-    values are final once the input ends.
-    """
-    rows = trades.filter(F.col("event_timestamp").isNull() & priced_trade()).select(
-        F.upper("ticker").alias("ticker"), "event_timestamp", "trade_id", "price", "volume"
-    )
-    bars = rows.groupBy("ticker").agg(*bar_aggregates())
-    none = F.lit(None)
-    return bars.select(
-        "ticker", none.cast("timestamp").alias("bar_timestamp"), none.cast("date").alias("price_date"),
-        none.cast("int").alias("price_hour"),
-        "open", "high", "low", "close", "total_volume", "vwap", "trade_count",
-    )
 
+def open_minute_bars(trades: DataFrame, watermark: dt.datetime,
+                     minutes: int = config.LATE_TRADE_MINUTES) -> DataFrame:
+    """Bars a stream still holds open at ``watermark``: minutes ending after it,
+    and the bars of trades without an event time, which no watermark closes.
 
-def stream_unknown_minute_bars(trades: DataFrame, table: str, checkpoint: str,
-                               trigger: dict | None = None) -> StreamingQuery:
-    """Upsert the bars of trades without an event time each micro-batch."""
-    trigger = trigger or {"processingTime": "10 seconds"}
-    return (
-        unknown_minute_bars(trades).writeStream.outputMode("update")
-        .foreachBatch(activity_upsert_batch(table))
-        .option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    When the input ends these bars are final.  Bars ending at or before the
+    watermark were already emitted, so the two sets are disjoint and
+    together complete.
+    """
+    kept = trades.filter(priced_trade() & ~late_trade(minutes))
+    bars = bars_from_trades(kept)
+    cut = F.lit(watermark).cast("timestamp")
+    return bars.filter(
+        F.col("bar_timestamp").isNull() | (F.timestamp_add("MINUTE", F.lit(1), F.col("bar_timestamp")) > cut)
     )
 
 
