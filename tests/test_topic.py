@@ -100,9 +100,11 @@ def test_malformed_messages_get_their_reason(spark):
         _good(event_timestamp="2024-03-04 14:30:05"), _good(event_timestamp="2024-03-04T14:30:05"),
         _good(event_timestamp=None), _good(extra="kept out"), _good(event_timestamp="2024-03-04T09:30:05.5-05:00"),
         None, _good(volume=7).replace(b'"volume": 7', b'"volume": 1e3'),
+        _good() + b" trailing", _good() + _good(), _good() + b"]", _good() + b"\r\n",
     ]
     reasons = ["bad_encoding", "bad_json", "bad_json", "bad_json", "bad_json", "missing_key", "wrong_type",
-               "wrong_type", "wrong_type", "bad_timestamp", "bad_timestamp", None, None, None, "bad_json", None]
+               "wrong_type", "wrong_type", "bad_timestamp", "bad_timestamp", None, None, None, "bad_json", None,
+               "bad_json", "bad_json", "bad_json", None]
     df = _messages(spark, payloads)
     bad = {r.msg_offset: r.reason for r in quarantine_trades(df).collect()}
     good = {r.msg_offset: r for r in decode_trades(df).collect()}

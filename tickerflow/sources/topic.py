@@ -64,17 +64,29 @@ def _once(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select("*", F.inline(packed))
 
 
+def _single_value(text: Column) -> Column:
+    """The text is exactly one JSON value ending in ``}``, with nothing after it.
+
+    JSON readers stop after the first complete value and ignore the rest, so
+    the text is read as the only element of an array: any trailing text then
+    breaks the array's syntax or adds a second element.
+    """
+    elements = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    ends_object = text.rlike(r"\}[ \t\n\r]*$")
+    return F.coalesce((elements == 1) & ends_object, F.lit(False))
+
+
 def parsed_messages(messages: DataFrame) -> DataFrame:
     """Messages with their parsed document (``_doc``), event time
     (``_event_ts``) and the reason a bad one is rejected (NULL when good).
 
-    The payload is parsed once per message as a variant.  Each key's variant
-    type is then read once: NULL when the key is missing, ``VOID`` for an
+    The payload must be a single JSON object with nothing after it; it is then
+    parsed once per message as a variant.  Each key's variant type is read once: NULL when the key is missing, ``VOID`` for an
     explicit null, else the JSON type of the value.
     """
     text = F.col("payload").cast("string")
     valid_utf8 = F.coalesce(F.is_valid_utf8(text), F.lit(False))
-    parsed = _once(messages, _utf8=valid_utf8, _doc=F.when(valid_utf8, F.try_parse_json(text)))
+    parsed = _once(messages, _utf8=valid_utf8, _doc=F.when(valid_utf8 & _single_value(text), F.try_parse_json(text)))
     doc = F.col("_doc")
     typed = _once(
         parsed,
