@@ -107,3 +107,22 @@ def test_model_scorer_runs_batched_inference(spark):
     assert (out["h0"].sentiment, out["h0"].sentiment_score, out["h0"].ticker) == ("positive", 0.95, "NVDA")
     assert (out["h1"].sentiment, out["h1"].sentiment_score, out["h1"].ticker) == ("negative", 0.9, "TSLA")
     assert (out["h2"].sentiment, out["h3"].sentiment) == ("neutral", "neutral")
+
+
+def test_onnx_model_scores_through_spark_with_truncation(spark, tmp_path):
+    from tests.tiny_onnx import write_model
+    from tickerflow.operators.sentiment import ModelScorer, default_scorer, enrich_headlines
+    from tickerflow.schemas import RAW_HEADLINES
+
+    model_dir = write_model(str(tmp_path / "model"))
+    scorer = default_scorer(model_dir)
+    assert isinstance(scorer, ModelScorer)
+    t = dt.datetime(2024, 3, 4, 12, 0)
+    # Made-up headlines; the last puts its only negative word past the 512-token cut.
+    titles = ["Nvidia surges", "Tesla slumps", "Apple holds", "surges " + "word " * 600 + "slumps slumps"]
+    rows = [(f"h{i}", title, {"id": None, "name": "Wire"}, None, None, f"u{i}", None, t, None, t)
+            for i, title in enumerate(titles)]
+    out = {r.article_id: r for r in enrich_headlines(spark.createDataFrame(rows, RAW_HEADLINES), scorer).collect()}
+    assert [out[f"h{i}"].sentiment for i in range(4)] == ["positive", "negative", "neutral", "positive"]
+    assert out["h0"].sentiment_score == round(out["h0"].sentiment_score, 4) and out["h0"].sentiment_score > 0.9
+    assert out["h3"].headline == titles[3]
