@@ -120,3 +120,25 @@ def ai_news_impact(pulse: DataFrame, tickers=config.AI_IMPACT_TICKERS) -> DataFr
         F.avg("change").alias("mean_next_hour_pct"),
         (_count_where(F.col("change") > 0) / F.count(F.lit(1))).alias("rose_share"),
     )
+
+
+def outlet_reliability(stock_sentiment: DataFrame, horizons=config.HORIZONS_HOURS) -> DataFrame:
+    """Per news outlet: its articles, and among its positive or negative
+    articles priced at each horizon, how many called the direction, with the
+    mean absolute one-hour move after its articles."""
+    directional = F.col("sentiment").isin("positive", "negative")
+    aggs = [F.count(F.lit(1)).alias("articles")]
+    for h in horizons:
+        priced = directional & F.col(f"pct_change_{h}hr").isNotNull()
+        aggs += [
+            _count_where(priced).alias(f"directional_{h}hr"),
+            _count_where(priced & F.col(f"sentiment_correct_{h}hr")).alias(f"hits_{h}hr"),
+        ]
+    aggs.append(F.avg(F.abs("pct_change_1hr")).alias("mean_abs_move_1hr"))
+    out = stock_sentiment.groupBy("news_source").agg(*aggs)
+    cols = ["news_source", "articles"]
+    for h in horizons:
+        out = out.withColumn(f"hit_rate_{h}hr", F.try_divide(F.col(f"hits_{h}hr").cast("double"),
+                                                             F.col(f"directional_{h}hr").cast("double")))
+        cols += [f"directional_{h}hr", f"hits_{h}hr", f"hit_rate_{h}hr"]
+    return out.select(*cols, "mean_abs_move_1hr")

@@ -115,6 +115,11 @@ def sentiment_sensitivity(spark: SparkSession, base_dir: str) -> DataFrame:
     return insights.sentiment_sensitivity(mart_stock_sentiment(spark, base_dir))
 
 
+def outlet_reliability(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often each outlet's directional articles called the price move."""
+    return insights.outlet_reliability(mart_stock_sentiment(spark, base_dir))
+
+
 def ai_news_impact(spark: SparkSession, base_dir: str) -> DataFrame:
     """Next-hour moves of AI stocks split by major AI news hours."""
     return insights.ai_news_impact(mart_ai_sector_pulse(spark, base_dir))
