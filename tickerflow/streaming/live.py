@@ -84,11 +84,16 @@ def open_minute_bars(trades: DataFrame, watermark: dt.datetime,
 
     When the input ends these bars are final.  Bars ending at or before the
     watermark were already emitted, so the two sets are disjoint and
-    together complete.
+    together complete.  Every trade of an open minute happened after
+    ``watermark`` minus one minute (or has no event time), so that filter is
+    applied first and reaches the scan: only the tail of the table is read.
     """
-    kept = trades.filter(priced_trade() & ~late_trade(minutes))
-    bars = bars_from_trades(kept)
     cut = F.lit(watermark).cast("timestamp")
+    tail = F.col("event_timestamp").isNull() | (
+        F.col("event_timestamp") > F.timestamp_add("MINUTE", F.lit(-1), cut)
+    )
+    kept = trades.filter(tail & priced_trade() & ~late_trade(minutes))
+    bars = bars_from_trades(kept)
     return bars.filter(
         F.col("bar_timestamp").isNull() | (F.timestamp_add("MINUTE", F.lit(1), F.col("bar_timestamp")) > cut)
     )
