@@ -19,7 +19,7 @@ from tickerflow.operators.backfill import backfill_trades
 from tickerflow.operators.merge import merge_scored_news
 from tickerflow.plans import build, insights, marts
 from tickerflow.schemas import RAW_NEWS, RAW_TRADES
-from tickerflow.session import path_exists, run_dir, use_utc
+from tickerflow.session import path_exists, run_dir, shared_dir, use_utc
 from tickerflow.sources import sinks, topic
 from tickerflow.sources.tables import read_table, read_table_stream
 from tickerflow.streaming import ingest, live, scoring
@@ -73,8 +73,16 @@ def _news_and_bars(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataF
 
 
 def mart_stock_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Price reaction per confident article."""
-    return marts.mart_stock_sentiment(*_news_and_bars(spark, base_dir))
+    """Price reaction per confident article.
+
+    The mart looks bars up three times with different columns, which column
+    pruning turns into two different aggregations of the trade table.  The
+    bars are therefore computed once and checkpointed to the shared folder
+    (they grow with the time span, not the trade count) before the joins.
+    """
+    news_rows, bar_rows = _news_and_bars(spark, base_dir)
+    shared_dir(spark)
+    return marts.mart_stock_sentiment(news_rows, bar_rows.checkpoint(eager=True))
 
 
 def mart_ticker_health(spark: SparkSession, base_dir: str) -> DataFrame:
