@@ -149,8 +149,8 @@ def trader_activity(trades: DataFrame) -> DataFrame:
     The busiest trader makes a large share of all trades; the per-trader
     aggregates combine on the map side, and the distinct counts are taken
     over (trader, ticker) and (trader, type) pairs, which are few per trader.
-    The grand total is a scalar subquery over the per-trader counts, which
-    reuses their shuffle output instead of reading the trades again.
+    The grand total is a scalar subquery: a count over the same filtered
+    scan, with no shuffle.
     """
     per_trader = trades.groupBy("trader_id").agg(
         F.count(F.lit(1)).alias("trades"),
@@ -161,7 +161,7 @@ def trader_activity(trades: DataFrame) -> DataFrame:
         F.min("event_timestamp").alias("first_trade"),
         F.max("event_timestamp").alias("last_trade"),
     )
-    all_trades = per_trader.agg(F.sum("trades")).scalar()
+    all_trades = trades.agg(F.count(F.lit(1))).scalar()
     return per_trader.select(
         "trader_id", "trades", "volume", "trade_value", "tickers", "trader_types",
         "first_trade", "last_trade",
