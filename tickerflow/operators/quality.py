@@ -137,44 +137,62 @@ def not_null_failures(models: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def issue_markers(models: dict[str, DataFrame]) -> DataFrame:
+    """One row per failing (model, test, column, value) with its row count,
+    for the not-null and accepted-values tests.
+
+    Each model is read once: every row emits a marker for each NULL in a
+    not-null column and each value outside an accepted list, rows without
+    issues emit nothing, and one aggregation counts the markers.
+    """
+    parts = []
+    for model in MODEL_DAY:
+        markers = [
+            F.when(F.col(c).isNull(), F.struct(F.lit("not_null").alias("test"), F.lit(c).alias("column_name"),
+                                               F.lit(None).cast("string").alias("value")))
+            for m, c in NOT_NULL_TESTS if m == model
+        ] + [
+            F.when(F.col(c).isNotNull() & ~F.col(c).isin(list(v)),
+                   F.struct(F.lit("accepted_values").alias("test"), F.lit(c).alias("column_name"),
+                            F.col(c).cast("string").alias("value")))
+            for m, c, v in ACCEPTED_VALUES_TESTS if m == model
+        ]
+        found = models[model].select(F.explode(F.filter(F.array(*markers), lambda x: x.isNotNull())).alias("i"))
+        parts.append(found.groupBy(F.lit(model).alias("model"), "i.test", "i.column_name", "i.value")
+                     .agg(F.count(F.lit(1)).alias("rows")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def run_quality_checks(models: dict[str, DataFrame]) -> DataFrame:
     """All thirteen tests, one row each, with the failure count and a pass flag.
 
-    Not-null counts for a model come from one global aggregate; unique and
-    accepted-values failures are counted from their failing-value tables.
+    Not-null failures count NULL rows, unique failures repeated ids and
+    accepted-values failures distinct bad values.  The not-null and
+    accepted-values tests share one scan per model; each unique test is one
+    map-side combined count per id.
     """
     spark = next(iter(models.values())).sparkSession
-    rows = []
-    for model in MODEL_DAY:
-        cols = [c for m, c in NOT_NULL_TESTS if m == model]
-        counts = models[model].agg(*[F.count(F.when(F.col(c).isNull(), F.lit(1))).alias(c) for c in cols])
-        rows.append(counts.select(F.explode(F.array(*[
-            F.struct(F.lit(model).alias("model"), F.lit(c).alias("column_name"),
-                     F.lit("not_null").alias("test"), F.col(c).alias("failures"))
-            for c in cols
-        ])).alias("r")).select("r.*"))
-    uniq = unique_failures(models).groupBy("model", "column_name").agg(F.count(F.lit(1)).alias("failures"))
-    accepted = accepted_values_failures(models).groupBy("model", "column_name").agg(
-        F.count(F.lit(1)).alias("failures")
+    issues = issue_markers(models).groupBy("model", "column_name", "test").agg(
+        F.when(F.col("test") == "not_null", F.sum("rows")).otherwise(F.count(F.lit(1))).alias("failures")
     )
+    uniq = unique_failures(models).groupBy("model", "column_name").agg(
+        F.count(F.lit(1)).alias("failures")
+    ).withColumn("test", F.lit("unique"))
     tests = spark.createDataFrame(
-        [(m, c, "unique") for m, c in UNIQUE_TESTS]
+        [(m, c, "not_null") for m, c in NOT_NULL_TESTS]
+        + [(m, c, "unique") for m, c in UNIQUE_TESTS]
         + [(m, c, "accepted_values") for m, c, _ in ACCEPTED_VALUES_TESTS],
         "model string, column_name string, test string",
     )
-    found = uniq.withColumn("test", F.lit("unique")).unionByName(
-        accepted.withColumn("test", F.lit("accepted_values"))
-    )
-    keyed = tests.join(found, ["model", "column_name", "test"], "left").withColumn(
-        "failures", F.coalesce(F.col("failures"), F.lit(0).cast("bigint"))
-    )
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    out = out.unionByName(keyed.select("model", "column_name", "test", "failures"))
-    return out.withColumn("failures", F.col("failures").cast("bigint")).withColumn(
-        "passed", F.col("failures") == 0
-    )
+    found = issues.unionByName(uniq.select("model", "column_name", "test", "failures"))
+    out = tests.join(found, ["model", "column_name", "test"], "left")
+    return out.select(
+        "model", "column_name", "test",
+        F.coalesce(F.col("failures"), F.lit(0)).cast("bigint").alias("failures"),
+    ).withColumn("passed", F.col("failures") == 0)
 
 
 def source_freshness(df: DataFrame, source: str, warn_seconds: float, error_seconds: float,
