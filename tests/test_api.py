@@ -66,3 +66,16 @@ def test_trade_stream_reads_landed_messages(spark, tables_dir, tmp_path):
     query.awaitTermination()
     assert spark.table("landed_messages").count() == read_table(spark, tables_dir, "trade_messages").count()
     assert REASONS == ("bad_encoding", "bad_json", "missing_key", "wrong_type", "bad_timestamp")
+
+
+def test_tables_read_from_file_or_folder_layout(spark, tables_dir, tmp_path):
+    from tickerflow.sources.tables import read_table_stream
+
+    base = str(tmp_path / "landed")
+    read_table(spark, tables_dir, "raw_news").write.partitionBy("sentiment").parquet(f"{base}/raw_news")
+    folder = read_table(spark, base, "raw_news")
+    assert folder.count() == read_table(spark, tables_dir, "raw_news").count()
+    stream = read_table_stream(spark, base, "raw_news")
+    query = stream.writeStream.format("memory").queryName("landed_news").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert spark.table("landed_news").count() == folder.count()
