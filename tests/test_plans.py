@@ -47,3 +47,8 @@ BATCH_JOBS = [n for n, f in inspect.getmembers(jobs, inspect.isfunction)
 def test_no_cartesian_or_nested_loop_joins(spark, tables_dir, name):
     plan = plan_of(getattr(jobs, name)(spark, tables_dir))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_sentiment_mart_reads_checkpointed_bars(spark, tables_dir):
+    plan = plan_of(jobs.mart_stock_sentiment(spark, tables_dir))
+    assert "max_by" not in plan and "ExistingRDD" in plan
