@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tickerflow.llm.components import connected_components
-from tickerflow.llm.corpus import checkpointed, corpus_table
+from tickerflow.llm.corpus import checkpointed, corpus_table, small_side
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -140,7 +140,8 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bi
     that repeat that id are copies as well: one of them stays."""
     groups = near_duplicates(docs, shingle_words, max_bits)
     first = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    kept = docs.join(first.withColumnRenamed("doc_id", "_kept"), F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+    first = small_side(checkpointed(first.withColumnRenamed("doc_id", "_kept")))
+    kept = docs.join(first, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
     return kept.dropDuplicates(["doc_id"])
 
 
