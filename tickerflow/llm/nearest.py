@@ -139,6 +139,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
                     scaled = last[i] * tree.longest / np.linalg.norm(v[i])
                     chosen = order[FIRST_CELLS:][away[order[FIRST_CELLS:]] <= reach * 2 * max(tree.longest**2 - scaled, 0)]
                 yield pa.RecordBatch.from_pydict({"cell": pa.array(cells[chosen], pa.int64()), "query": pa.array([batch.column(0)[i].as_py()] * len(chosen), pa.int64()),
+                                                  "last": pa.array(np.full(len(chosen), np.nan_to_num(last[i], nan=-np.inf, neginf=-np.inf))),
                                                   "v": pa.array([v[i]] * len(chosen), pa.list_(pa.float64()))})
 
     def compare(queries: pd.DataFrame, points: pd.DataFrame) -> pd.DataFrame:
@@ -149,13 +150,15 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
             part = queries.iloc[i:i + 1000]
             scores = np.stack(part["v"]) @ matrix.T
             best = np.lexsort((np.broadcast_to(own, scores.shape), -scores), axis=1)[:, :k + 1]
-            out.append(pd.DataFrame({"query": np.repeat(part["query"].to_numpy(), best.shape[1]), "own": own[best].ravel(),
-                                     "score": np.take_along_axis(scores, best, axis=1).ravel()}))
+            score = np.take_along_axis(scores, best, axis=1)
+            # A query's last neighbour so far leaves nothing worse in.
+            row, at = np.nonzero(score >= part["last"].to_numpy()[:, None])
+            out.append(pd.DataFrame({"query": part["query"].to_numpy()[row], "own": own[best[row, at]], "score": score[row, at]}))
         return pd.concat(out)
 
     def search(queries: DataFrame) -> DataFrame:
         block = F.pmod(F.xxhash64("query"), F.lit(-(-n_queries // BLOCK) or 1))
-        sent = checkpointed(queries.mapInArrow(visits, "cell long, query long, v array<double>").withColumn("block", block))
+        sent = checkpointed(queries.mapInArrow(visits, "cell long, query long, last double, v array<double>").withColumn("block", block))
         points = index.select("cell", "own", "v").join(sent.select("cell", F.col("block").alias("part")).distinct(), "cell")
         found = sent.groupBy("cell", "block").cogroup(points.groupBy("cell", "part")).applyInPandas(compare, "query long, own long, score double")
         return checkpointed(top(found, "query", "own"))
