@@ -74,11 +74,20 @@ def _close(a, b, rel=1e-9, abs_tol=1e-9) -> bool:
 def assert_same_rows(spark_df, sql: str, base_dir: str) -> None:
     """Spark result and DuckDB result hold the same multiset of rows."""
     columns = spark_df.columns
-    got = spark_df.toPandas()
     want = duckdb_result(sql, base_dir)
     assert list(want.columns) == list(columns), f"columns differ: {list(want.columns)} vs {columns}"
+    _assert_same(spark_df.toPandas(), want, columns)
+
+
+def assert_equal_rows(first, second) -> None:
+    """Two Spark results hold the same rows, up to rounding of sums of doubles."""
+    assert first.columns == second.columns
+    _assert_same(first.toPandas(), second.toPandas(), first.columns)
+
+
+def _assert_same(got: pd.DataFrame, want: pd.DataFrame, columns) -> None:
     got_rows = sorted(rows_of(got, columns), key=_sort_key)
     want_rows = sorted(rows_of(want, columns), key=_sort_key)
     assert len(got_rows) == len(want_rows), f"row counts differ: {len(got_rows)} vs {len(want_rows)}"
     for g, w in zip(got_rows, want_rows):
-        assert all(_close(x, y) for x, y in zip(g, w)), f"rows differ:\n spark  {g}\n duckdb {w}"
+        assert all(_close(x, y) for x, y in zip(g, w)), f"rows differ:\n got  {g}\n want {w}"

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from tests.compare import assert_equal_rows
 from tickerflow.operators import activity, bars, dedup, quality, staging
 from tickerflow.plans import marts
 from tickerflow.sources.tables import read_table
@@ -46,8 +47,7 @@ def test_results_survive_repartition(raw):
     shuffled = trades.repartition(7, F.rand(seed=3))
     for build in (bars.stg_prices, lambda t: activity.mart_trade_activity(staging.stg_trades(t)),
                   dedup.dedup_raw_trades):
-        a, b = build(trades), build(shuffled)
-        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+        assert_equal_rows(build(trades), build(shuffled))
 
 
 def test_invalid_trades_and_staging_partition_the_table(raw):

@@ -64,8 +64,8 @@ def test_enrich_copies_columns_and_tags(spark, tables_dir):
 
 
 def test_offline_scorer_agrees_with_stored_labels(spark, medium_dir):
-    """Held-out check of the stand-in scorer against labels already in the
-    scored news table (which it was not built from)."""
+    """The stand-in scorer gives most stored headlines their stored label.  Its cue
+    words occur in these headlines, so this says nothing of its quality on others."""
     from tickerflow.operators.sentiment import LexiconScorer
 
     news = read_table(spark, medium_dir, "raw_news").filter(

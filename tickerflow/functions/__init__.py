@@ -4,9 +4,6 @@ they stay inside whole-stage code generation."""
 from tickerflow.functions.columns import (
     contains_any,
     div0,
-    exact_mean,
-    exact_sum,
-    exact_value_sum,
     is_ai_stock,
     major_ai_event,
     market_session,
@@ -14,10 +11,11 @@ from tickerflow.functions.columns import (
     pct_of,
     sentiment_numeric,
     tag_ticker,
+    value_sum,
 )
 
 __all__ = [
-    "contains_any", "div0", "exact_mean", "exact_sum", "exact_value_sum", "is_ai_stock",
+    "contains_any", "div0", "is_ai_stock",
     "major_ai_event", "market_session", "minute_start", "pct_of", "sentiment_numeric",
-    "tag_ticker",
+    "tag_ticker", "value_sum",
 ]

@@ -6,7 +6,6 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from tickerflow import config
 
@@ -30,25 +29,9 @@ def pct_of(count: Column | str, total: Column | str) -> Column:
     return F.try_divide(F.lit(100.0) * _col(count).cast("double"), _col(total).cast("double"))
 
 
-def exact_sum(c: Column | str, scale: int) -> Column:
-    """Sum of a column holding at most ``scale`` decimal places, as a double.
-
-    The values are summed as decimals, so the result is the exact total
-    rounded once, whatever the partitioning or the order of the rows.
-    """
-    return F.sum(_col(c).cast(DecimalType(28, scale))).cast("double")
-
-
-def exact_mean(c: Column | str, scale: int) -> Column:
-    """Mean of a column with at most ``scale`` decimal places, summed exactly."""
-    c = _col(c)
-    return F.try_divide(exact_sum(c, scale), F.count(c).cast("double"))
-
-
-def exact_value_sum(price: Column | str, volume: Column | str) -> Column:
-    """Exact ``sum(price * volume)`` for two-decimal prices, as a double."""
-    value = _col(price).cast(DecimalType(18, 2)) * _col(volume).cast(DecimalType(20, 0))
-    return F.sum(value).cast("double")
+def value_sum(price: Column | str, volume: Column | str) -> Column:
+    """``sum(price * volume)`` of a group of trades."""
+    return F.sum(_col(price) * _col(volume))
 
 
 def minute_start(ts: Column | str) -> Column:

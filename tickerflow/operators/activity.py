@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerflow import config
-from tickerflow.functions import div0, exact_mean, exact_sum, exact_value_sum, market_session, pct_of
+from tickerflow.functions import div0, value_sum, market_session, pct_of
 
 HOUR_KEYS = ("ticker", "trade_date", "trade_hour")
 
@@ -27,14 +27,14 @@ def volume_metrics() -> list[Column]:
         F.sum("volume").alias("total_volume"),
         F.avg("volume").alias("avg_trade_size"),
         F.max("volume").alias("max_trade_size"),
-        exact_sum("trade_value", 4).alias("total_trade_value"),
+        F.sum("trade_value").alias("total_trade_value"),
     ]
 
 
 def price_metrics() -> list[Column]:
     """Unweighted mean, min and max price; range is added after aggregation."""
     return [
-        exact_mean("price", 2).alias("avg_price"),
+        F.avg("price").alias("avg_price"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
     ]
@@ -42,7 +42,7 @@ def price_metrics() -> list[Column]:
 
 def hourly_vwap() -> list[Column]:
     """Volume-weighted average price, 0 when there is no volume."""
-    return [div0(exact_value_sum("price", "volume"), F.sum("volume")).alias("vwap")]
+    return [div0(value_sum("price", "volume"), F.sum("volume")).alias("vwap")]
 
 
 def _mix(column: str, values: tuple[str, ...], suffix: str) -> list[Column]:
@@ -118,8 +118,8 @@ def session_activity(trades: DataFrame) -> DataFrame:
     return keyed.groupBy("ticker", "trade_date", "session").agg(
         F.count(F.lit(1)).alias("trades"),
         F.sum("volume").alias("volume"),
-        exact_sum("trade_value", 4).alias("trade_value"),
-        F.try_divide(exact_value_sum("price", "volume"), F.sum("volume").cast("double")).alias("vwap"),
+        F.sum("trade_value").alias("trade_value"),
+        F.try_divide(value_sum("price", "volume"), F.sum("volume").cast("double")).alias("vwap"),
         pct_of(_count_where(F.col("trader_type") == "algo"), F.count(F.lit(1))).alias("algo_pct"),
     )
 
@@ -132,7 +132,7 @@ def quote_spread_profile(trades: DataFrame) -> DataFrame:
     out = trades.groupBy(*HOUR_KEYS).agg(
         F.count(F.lit(1)).alias("trades"),
         _count_where(quoted).alias("quoted"),
-        exact_mean(spread, 4).alias("mean_spread"),
+        F.avg(spread).alias("mean_spread"),
         F.max(spread).alias("max_spread"),
         F.avg(bps).alias("mean_spread_bps"),
         _count_where(quoted & (F.col("ask") < F.col("bid"))).alias("crossed"),
@@ -155,7 +155,7 @@ def trader_activity(trades: DataFrame) -> DataFrame:
     per_trader = trades.groupBy("trader_id").agg(
         F.count(F.lit(1)).alias("trades"),
         F.sum("volume").alias("volume"),
-        exact_sum("trade_value", 4).alias("trade_value"),
+        F.sum("trade_value").alias("trade_value"),
         F.count_distinct("ticker").alias("tickers"),
         F.count_distinct("trader_type").alias("trader_types"),
         F.min("event_timestamp").alias("first_trade"),
@@ -232,7 +232,7 @@ def daily_ticker_summary(trades: DataFrame) -> DataFrame:
         F.min("price").alias("low"),
         F.max_by("price", order).alias("close"),
         F.sum("volume").alias("volume"),
-        F.try_divide(exact_value_sum("price", "volume"), F.sum("volume").cast("double")).alias("vwap"),
+        F.try_divide(value_sum("price", "volume"), F.sum("volume").cast("double")).alias("vwap"),
         F.count(F.lit(1)).alias("trades"),
         *buy_sell_pressure(),
     )

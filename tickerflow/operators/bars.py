@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerflow import config
-from tickerflow.functions import exact_value_sum, minute_start
+from tickerflow.functions import value_sum, minute_start
 from tickerflow.operators.staging import priced_trades
 
 BAR_COLUMNS = (
@@ -42,8 +42,11 @@ def bar_range_volume() -> list[Column]:
 
 
 def bar_vwap() -> list[Column]:
-    """Volume-weighted average price: exact ``sum(price * volume) / sum(volume)``."""
-    return [F.try_divide(exact_value_sum("price", "volume"), F.sum("volume").cast("double")).alias("vwap")]
+    """Volume-weighted average price, ``sum(price * volume) / sum(volume)``, kept
+    between the lowest and the highest price, which rounding could just cross."""
+    mean = F.try_divide(value_sum("price", "volume"), F.sum("volume").cast("double"))
+    within = F.greatest(F.min("price"), F.least(F.max("price"), mean))
+    return [F.when(mean.isNotNull(), within).alias("vwap")]
 
 
 def bar_aggregates() -> list[Column]:
@@ -134,9 +137,9 @@ def late_bar_revisions(raw_trades: DataFrame, minutes: int = config.LATE_TRADE_M
         F.count_if(on_time).alias("on_time_count"),
         F.max_by(price_on_time, order_on_time).alias("close_on_time"),
         F.max_by("price", trade_order()).alias("close_final"),
-        F.try_divide(exact_value_sum(price_on_time, volume_on_time),
+        F.try_divide(value_sum(price_on_time, volume_on_time),
                      F.sum(volume_on_time).cast("double")).alias("vwap_on_time"),
-        F.try_divide(exact_value_sum("price", "volume"), F.sum("volume").cast("double")).alias("vwap_final"),
+        F.try_divide(value_sum("price", "volume"), F.sum("volume").cast("double")).alias("vwap_final"),
         F.sum(volume_on_time).alias("volume_on_time"),
         F.sum("volume").alias("volume_final"),
     )

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerflow import config
-from tickerflow.functions import contains_any, exact_mean, pct_of, tag_ticker
+from tickerflow.functions import contains_any, pct_of, tag_ticker
 
 
 def _count_where(cond: Column) -> Column:
@@ -68,7 +68,7 @@ def sentiment_summary(news: DataFrame, keys: list[str]) -> DataFrame:
     """Mean polarity and confidence and label counts of confident news."""
     return news.groupBy(*keys).agg(
         F.avg("sentiment_numeric").alias("avg_sentiment"),
-        exact_mean("sentiment_score", 4).alias("avg_sentiment_score"),
+        F.avg("sentiment_score").alias("avg_sentiment_score"),
         _count_where(F.col("sentiment") == "positive").alias("positive_count"),
         _count_where(F.col("sentiment") == "negative").alias("negative_count"),
         _count_where(F.col("sentiment") == "neutral").alias("neutral_count"),
@@ -90,7 +90,7 @@ def daily_news_sentiment(news: DataFrame) -> DataFrame:
         *[pct_of(_count_where(F.col("sentiment") == s), total).alias(f"{s}_pct")
           for s in config.SENTIMENT_LABELS],
         F.avg("sentiment_numeric").alias("avg_sentiment"),
-        exact_mean("sentiment_score", 4).alias("avg_confidence"),
+        F.avg("sentiment_score").alias("avg_confidence"),
     )
 
 
@@ -112,7 +112,7 @@ def ai_mentions(news: DataFrame) -> DataFrame:
         *[_count_where(contains_any("headline", [t])).alias(f"{t}_mentions")
           for t in config.AI_MENTION_TERMS],
         F.avg("sentiment_numeric").alias("avg_ai_sentiment"),
-        exact_mean("sentiment_score", 4).alias("avg_confidence"),
+        F.avg("sentiment_score").alias("avg_confidence"),
     )
 
 

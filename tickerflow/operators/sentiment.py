@@ -8,7 +8,7 @@ label's probability, rounded to 4 places):
   ``mapInPandas``; ``FinbertScorer`` gives it the pretrained financial
   sentiment model exported to ONNX with its tokenizer, loaded once per
   Python worker, with input cut to 512 tokens.
-* ``LexiconScorer`` is the offline default when no model files are present:
+* ``LexiconScorer`` is the default when no model folder is named:
   cue words of financial headlines are counted with built-in expressions and
   turned into probabilities with a softmax, entirely in the JVM.  It is a
   stand-in, not the pretrained model.
@@ -20,7 +20,7 @@ import datetime as dt
 import math
 import os
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -28,6 +28,7 @@ from tickerflow import config
 from tickerflow.functions import tag_ticker
 from tickerflow.operators.news import extract_headlines
 from tickerflow.schemas import RAW_NEWS_COLUMNS
+from tickerflow.session import path_exists
 from tickerflow.sources.sinks import stamp_ingested_at
 
 # Model label order of the pretrained financial sentiment model.
@@ -150,10 +151,15 @@ def FinbertScorer(model_dir: str, max_tokens: int = config.SENTIMENT_MAX_TOKENS,
 
 
 def default_scorer(model_dir: str | None = None):
-    """The model scorer when its files exist, else the offline lexicon scorer."""
-    if model_dir and os.path.exists(os.path.join(model_dir, "model.onnx")):
-        return FinbertScorer(model_dir)
-    return LexiconScorer()
+    """The scorer of the model in ``model_dir``, or the lexicon scorer if none is named.
+
+    A folder without a model raises an error; it never changes the method.
+    """
+    if model_dir is None:
+        return LexiconScorer()
+    if not path_exists(SparkSession.active(), os.path.join(model_dir, "model.onnx")):
+        raise FileNotFoundError(f"no model.onnx in {model_dir}")
+    return FinbertScorer(model_dir)
 
 
 def score_sentiment(df: DataFrame, text_col: str, scorer=None) -> DataFrame:

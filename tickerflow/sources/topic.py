@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tickerflow import config
 from tickerflow.schemas import TRADE_FIELDS, TRADE_FIELD_NAMES
 
-# ISO-8601 instant with one to six fraction digits and an offset or Z.
+# ISO-8601 instant with an offset or Z.  Fraction digits after the sixth are cut off first.
 EVENT_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 
 # Text rendering of a timestamp in the producer's message format.
@@ -39,7 +39,7 @@ def _type_ok(kind: Column, name: str, doc: Column) -> Column:
     """A value's variant type (``VOID`` for JSON null) suits the field.
 
     An integral number is one without a fractional part, so ``3.0`` and
-    ``1e3`` are integral while ``2.5`` is not.
+    ``1e3`` are integral while ``2.5`` is not.  It has to fit into 64 bits.
     """
     if name in _STRING_FIELDS:
         typed = kind == "STRING"
@@ -48,7 +48,8 @@ def _type_ok(kind: Column, name: str, doc: Column) -> Column:
     else:
         value = F.try_variant_get(doc, f"$.{name}", "double")
         whole = F.coalesce(kind.isin("DOUBLE", "FLOAT") & (value == F.floor(value)), F.lit(False))
-        typed = kind.rlike(_INTEGRAL_TYPE) | whole
+        fits = F.try_variant_get(doc, f"$.{name}", "bigint").isNotNull()
+        typed = (kind.rlike(_INTEGRAL_TYPE) | whole) & fits
     return (kind == "VOID") | typed
 
 
@@ -92,8 +93,9 @@ def parsed_messages(messages: DataFrame) -> DataFrame:
         parsed,
         _is_object=F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False)),
         _kinds=F.struct(*[F.schema_of_variant(_field(doc, n)).alias(n) for n in TRADE_FIELD_NAMES]),
-        _event_ts=F.try_to_timestamp(F.try_variant_get(doc, "$.event_timestamp", "string"),
-                                     F.lit(EVENT_TIMESTAMP_FORMAT)),
+        _event_ts=F.try_to_timestamp(
+            F.regexp_replace(F.try_variant_get(doc, "$.event_timestamp", "string"), r"(\.\d{6})\d+", "$1"),
+            F.lit(EVENT_TIMESTAMP_FORMAT)),
     )
     kinds = F.col("_kinds")
     has_all = None
