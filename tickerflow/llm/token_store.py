@@ -36,7 +36,8 @@ VOCABULARY = "byte_bpe_50k.json"
 BLOCK = 1 << 16
 CHUNK = 1 << 20
 #: Word encodings that a worker remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 600_000
+PUNCTUATION = ".,;:!?*%$#&()\"'"
 #: Byte-level pre-tokenizers never join a character that isn't white space to
 #: white space after it, so texts can be encoded in these pieces.
 PIECES = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
@@ -61,22 +62,31 @@ class Encoder:
         pieces = text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
         found = list(map(words.get, pieces))
         if None in found or "\0" in text:
-            new = {p for p, ids in zip(pieces, found) if ids is None}
-            if "\0" in text or any(p[-1:].isspace() for p in new):
+            if "\0" in text or any(p[-1:].isspace() for p, ids in zip(pieces, found) if ids is None):
                 # White space meets white space, which only the pattern splits rightly.
                 pieces = PIECES.findall(text)
                 found = list(map(words.get, pieces))
-                new = {p for p, ids in zip(pieces, found) if ids is None}
-            if len(words) > REMEMBERED:
-                words.clear()
-            learned = {}
-            fresh = list(new)
-            for piece, code in zip(fresh, self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)):
-                learned[piece] = np.array(code.ids, dtype="<u4").tobytes()
-            words.update((p, ids) for p, ids in learned.items() if not p[-1:].isspace())
-            found = [learned[p] if ids is None else ids for p, ids in zip(pieces, found)]
+            self._encode_missing(pieces, found)
         return b"".join(found)
 
+    def _encode_missing(self, pieces: list[str], found: list[bytes | None]) -> None:
+        """Fill in what ``found`` lacks.  Punctuation after a letter is encoded, and
+        remembered, apart from the word, as the tokenizer does itself."""
+        words, parts, new = self.words, {}, set()
+        for i, ids in enumerate(found):
+            if ids is None:
+                word = pieces[i].rstrip(PUNCTUATION)
+                cut = len(word) if word[-1:].isalpha() else len(pieces[i])
+                parts[i] = own = (pieces[i][:cut], pieces[i][cut:])
+                new.update(p for p in own if p not in words)
+        fresh = list(new)
+        codes = self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)
+        learned = {p: np.array(code.ids, dtype="<u4").tobytes() for p, code in zip(fresh, codes)}
+        for i, own in parts.items():
+            found[i] = b"".join([learned[p] if p in learned else words[p] for p in own])
+        if len(words) < REMEMBERED:
+            words.update((p, ids) for p, ids in learned.items() if not p[-1:].isspace())
+
 
 @lru_cache(maxsize=1)
 def _encoder(vocabulary: str) -> Encoder:
