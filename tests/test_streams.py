@@ -124,10 +124,9 @@ def test_minute_bars_drop_too_late_trades(spark, tmp_path):
     src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
     land(trades, src, "part1")
     stream = spark.readStream.schema(RAW_TRADES).option("recursiveFileLookup", "true").parquet(src)
-    query = live.stream_minute_bars(stream, out, ck, NOW)
-    run(query)
+    run(live.stream_minute_bars(stream, lambda: trades, out, ck, NOW))
     emitted = {r.bar_timestamp: r for r in spark.read.parquet(out).collect()}
-    still_open = {r.bar_timestamp: r for r in live.open_minute_bars(trades, live.last_watermark(query)).collect()}
+    still_open = {r.bar_timestamp: r for r in live.open_minute_bars(trades, live.closed_until(spark, out)).collect()}
     assert not emitted.keys() & still_open.keys()
     got = {**emitted, **still_open}
     first = got[dt.datetime(2024, 3, 4, 10, 0)]
@@ -141,15 +140,26 @@ def test_minute_bar_stream_and_close_equal_batch_bars_of_on_time_trades(spark, o
     trades = read_table(spark, odd_dir, "raw_trades")
     first, second = split_by(trades, "ingested_at")
     src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
-    land(first, src, "part1")
+    # A trade dated ten hours ahead must not close the minutes before it.
+    ahead = first.limit(1).withColumns({"event_timestamp": F.expr("ingested_at + interval 10 hours"), "trade_id": F.lit("ahead"),
+                                        "price": F.lit(10.0), "volume": F.lit(1).cast("long")})
+    trades = trades.unionByName(ahead := spark.createDataFrame(ahead.collect(), RAW_TRADES))
+    landed = lambda: spark.read.schema(RAW_TRADES).option("recursiveFileLookup", "true").parquet(src)
+
+    def start():
+        stream = spark.readStream.schema(RAW_TRADES).option("recursiveFileLookup", "true") \
+            .option("maxFilesPerTrigger", "1").parquet(src)
+        run(live.stream_minute_bars(stream, landed, out, ck, NOW))
+
+    land(first.unionByName(ahead), src, "part1")
+    start()
+    start()
     land(second, src, "part2")
-    stream = spark.readStream.schema(RAW_TRADES).option("recursiveFileLookup", "true") \
-        .option("maxFilesPerTrigger", "1").parquet(src)
-    query = live.stream_minute_bars(stream, out, ck, NOW)
-    run(query)
-    emitted = spark.read.schema(bars.stg_prices(trades).schema).parquet(out)
+    start()
+    start()
+    emitted = read_epochs(spark, out, bars.stg_prices(trades).schema).drop("epoch")
     assert emitted.count() > 0
-    final = emitted.unionByName(live.open_minute_bars(trades, live.last_watermark(query)))
+    final = emitted.unionByName(live.open_minute_bars(trades, live.closed_until(spark, out)))
     on_time = trades.filter(~bars.late_trade())
     assert same(final, bars.stg_prices(on_time))
 
@@ -165,7 +175,7 @@ def test_scoring_stream_scores_each_article_once(spark, tables_dir, tmp_path):
     def start():
         stream = spark.readStream.schema(RAW_HEADLINES).option("recursiveFileLookup", "true").parquet(src)
         run(scoring.score_news_stream(stream, paths["scored"], paths["checkpoint"], sentiment.LexiconScorer(),
-                                      prior_news=prior, trigger=NOW))
+                                      prior_news=lambda: prior, trigger=NOW))
 
     start()
     land(second, src, "part2")
@@ -205,3 +215,12 @@ def test_replayed_epoch_keeps_its_committed_output(spark, tmp_path):
     write_epoch(spark.createDataFrame([(3,)], "x int"), table, 1)
     got = sorted((r.x, r.epoch) for r in spark.read.parquet(table).collect())
     assert got == [(1, 0), (2, 0), (3, 1)]
+
+
+def test_a_half_written_epoch_is_replaced_by_its_replay(spark, tmp_path):
+    from tickerflow.streaming.epochs import write_epoch
+
+    table, rows = str(tmp_path / "t"), spark.createDataFrame([(1,), (2,)], "x int")
+    rows.limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{table}/epoch=0")
+    write_epoch(rows, table, 0)
+    assert sorted(r.x for r in spark.read.parquet(table).collect()) == [1, 2]

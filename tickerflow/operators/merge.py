@@ -7,13 +7,15 @@ a failed merge leaves the previous version intact and nothing is deleted.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from tickerflow.operators.dedup import latest_scoring_order
 from tickerflow.schemas import RAW_NEWS, RAW_NEWS_COLUMNS
-from tickerflow.sources.sinks import read_if_exists
+from tickerflow.sources.sinks import read_if_exists, write_once
 
 MERGED_SCHEMA = StructType(
     RAW_NEWS.fields + [StructField("scorings", LongType()), StructField("version", IntegerType())]
@@ -53,6 +55,6 @@ def merge_scored_news(incoming: DataFrame, path: str) -> DataFrame:
         F.min_by(F.struct(*RAW_NEWS_COLUMNS), latest_scoring_order()).alias("row"),
         F.sum("scorings").alias("scorings"),
     ).select(*[F.col("row")[c].alias(c) for c in RAW_NEWS_COLUMNS], "scorings")
-    merged.withColumn("version", F.lit(version + 1)).write.mode("append").partitionBy("version").parquet(path)
+    write_once(merged, os.path.join(path, f"version={version + 1}"))
     out = spark.read.schema(MERGED_SCHEMA).parquet(path)
     return out.filter(F.col("version") == version + 1).drop("version")

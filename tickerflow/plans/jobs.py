@@ -19,7 +19,7 @@ from tickerflow.operators.backfill import backfill_trades
 from tickerflow.operators.merge import merge_scored_news
 from tickerflow.plans import build, insights, marts
 from tickerflow.schemas import RAW_NEWS, RAW_TRADES
-from tickerflow.session import path_exists, run_dir, shared_dir, use_utc
+from tickerflow.session import run_dir, shared_dir, use_utc
 from tickerflow.sources import sinks, topic
 from tickerflow.sources.tables import read_table, read_table_stream
 from tickerflow.streaming import ingest, live, scoring
@@ -374,11 +374,11 @@ def ingest_trade_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def score_news_stream(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
     """Score landed headlines not yet in the scored news table, as a stream."""
-    (prior,) = _tables(spark, base_dir, "raw_news")
+    use_utc(spark)
     paths = scoring.scoring_paths(run_dir(spark, "score_news_stream"))
     stream = read_table_stream(spark, base_dir, "raw_headlines")
     _await(scoring.score_news_stream(stream, paths["scored"], paths["checkpoint"],
-                                     sentiment.default_scorer(model_dir), prior_news=prior,
+                                     sentiment.default_scorer(model_dir), prior_news=lambda: read_table(spark, base_dir, "raw_news"),
                                      trigger={"availableNow": True}))
     table = read_epochs(spark, paths["scored"], RAW_NEWS)
     if table is None:
@@ -389,7 +389,7 @@ def score_news_stream(spark: SparkSession, base_dir: str, model_dir: str | None
 def stream_minute_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     """Live one-minute bars of trades that are not late, replayed to the end.
 
-    The stream emits every bar whose minute closed under its watermark; once
+    The stream appends every bar whose minute is closed; once
     the whole table is read, the bars still open (the last minutes, and
     trades without an event time) are final and are added from the same
     table.
@@ -397,16 +397,12 @@ def stream_minute_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
     folder = run_dir(spark, "stream_minute_bars")
     table = os.path.join(folder, "bars")
-    query = live.stream_minute_bars(read_table_stream(spark, base_dir, "raw_trades"), table,
-                                    os.path.join(folder, "checkpoint"), trigger={"availableNow": True})
-    _await(query)
-    raw = read_table(spark, base_dir, "raw_trades")
-    still_open = live.open_minute_bars(raw, live.last_watermark(query))
-    still_open = still_open.select(*bars.BAR_COLUMNS)
-    if not path_exists(spark, table):
-        return still_open
-    closed = spark.read.schema(still_open.schema).parquet(table).select(*bars.BAR_COLUMNS)
-    return closed.unionByName(still_open)
+    landed = lambda: read_table(spark, base_dir, "raw_trades")
+    _await(live.stream_minute_bars(read_table_stream(spark, base_dir, "raw_trades"), landed, table,
+                                   os.path.join(folder, "checkpoint"), trigger={"availableNow": True}))
+    still_open = live.open_minute_bars(landed(), live.closed_until(spark, table))
+    closed = read_epochs(spark, table, still_open.schema)
+    return still_open if closed is None else closed.select(*bars.BAR_COLUMNS).unionByName(still_open)
 
 
 def dedup_trade_stream(spark: SparkSession, base_dir: str) -> DataFrame:

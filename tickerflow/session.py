@@ -81,6 +81,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder, on any file system Spark can reach."""
+    fs, hpath = _file_system(spark, source)
+    if not fs.rename(hpath, _file_system(spark, target)[1]):
+        raise OSError(f"cannot rename {source} to {target}")
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is an existing file (not a folder)."""
     fs, hpath = _file_system(spark, path)

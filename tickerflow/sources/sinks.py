@@ -9,12 +9,13 @@ Nothing outside the run's own folder is ever deleted.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerflow.schemas import RAW_NEWS_COLUMNS, RAW_TRADE_COLUMNS
-from tickerflow.session import path_exists
+from tickerflow.session import move, path_exists
 
 
 def stamp_ingested_at(df: DataFrame, now=None) -> DataFrame:
@@ -49,6 +50,27 @@ def append_news(news: DataFrame, path: str) -> None:
     news.select(*RAW_NEWS_COLUMNS).write.mode("append").parquet(path)
 
 
+def write_once(df: DataFrame, folder: str, partition_by: list[str] | None = None) -> None:
+    """Write ``df`` as ``folder``, unless that was written before.
+
+    The rows go to a hidden folder beside it, which is renamed when complete, so a
+    failed attempt leaves nothing that readers see.  A folder without Spark's
+    ``_SUCCESS`` mark is incomplete: it is set aside among the failed attempts.
+    """
+    spark = df.sparkSession
+    if path_exists(spark, os.path.join(folder, "_SUCCESS")):
+        return
+    parent, name = os.path.split(folder)
+    attempt = os.path.join(parent, "_attempts", f"{name}-{uuid.uuid4().hex[:12]}")
+    writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(attempt)
+    if path_exists(spark, folder):
+        move(spark, folder, f"{attempt}-incomplete")
+    move(spark, attempt, folder)
+
+
 def publish_table(df: DataFrame, name: str, folder: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` in full under ``folder`` and bind ``name`` to it.
 

@@ -1,11 +1,9 @@
 """Epoch-keyed output of ``foreachBatch`` sinks.
 
-Each micro-batch writes under ``<table>/epoch=<id>``.  Spark's commit
-protocol makes the data files and the ``_SUCCESS`` marker appear only when
-the write job commits, so a batch replayed after a failure finds either a
-complete epoch folder, which it keeps, or none, which it writes.  Reads of
-earlier output skip the current epoch.  A replay is therefore idempotent and
-never deletes anything.
+Each micro-batch writes ``<table>/epoch=<id>``, which appears only when it is
+complete, so a batch replayed after a failure keeps a complete epoch folder
+and writes a missing one.  Reads of earlier output skip the current epoch.  A
+replay is therefore idempotent and never deletes anything.
 """
 
 from __future__ import annotations
@@ -17,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tickerflow.session import path_exists
+from tickerflow.sources.sinks import write_once
 
 
 def with_epoch(schema: StructType) -> StructType:
@@ -26,13 +25,7 @@ def with_epoch(schema: StructType) -> StructType:
 def write_epoch(df: DataFrame, table: str, epoch: int, partition_by: list[str] | None = None) -> None:
     """Write one micro-batch's rows to its epoch folder of ``table``, unless an
     earlier attempt of the same batch already committed it."""
-    folder = os.path.join(table, f"epoch={epoch}")
-    if path_exists(df.sparkSession, os.path.join(folder, "_SUCCESS")):
-        return
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(folder)
+    write_once(df, os.path.join(table, f"epoch={epoch}"), partition_by)
 
 
 def read_epochs(spark: SparkSession, table: str, schema: StructType,

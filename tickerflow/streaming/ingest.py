@@ -72,7 +72,8 @@ def ingest_trade_stream(messages: DataFrame, trades_table: str, quarantine_table
     reason.  The checkpoint records committed offsets, so a restart neither
     loses nor repeats messages; empty micro-batches write nothing.
     """
-    trigger = trigger or {"processingTime": f"{config.INGEST_MAX_DELAY_SECONDS} seconds"}
+    # The source waits for enough messages or the longest delay; it is asked every second.
+    trigger = trigger or {"processingTime": "1 second"}
     return (
         messages.writeStream.foreachBatch(ingest_batch(trades_table, quarantine_table))
         .option("checkpointLocation", checkpoint)

@@ -1,7 +1,6 @@
 """Live views over landed trades and scored news.
 
-* ``stream_minute_bars``: one-minute bars in append mode.  The watermark on
-  event time lets Spark emit a bar and drop its state once its minute can no
+* ``stream_minute_bars``: one-minute bars, each appended once its minute can no
   longer change; trades landing more than ten minutes late are left out.
   When a finite input ends, ``open_minute_bars`` gives the bars still open.
 * ``stream_trade_activity``: the hourly activity mart as a stateful
@@ -14,88 +13,85 @@
 
 from __future__ import annotations
 
-import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tickerflow import config
 from tickerflow.functions import sentiment_numeric
 from tickerflow.operators.activity import HOUR_KEYS, activity_aggregates, finish_activity
-from tickerflow.operators.bars import bar_aggregates, bars_from_trades, late_trade
+from tickerflow.operators.bars import bars_from_trades, late_trade
 from tickerflow.operators.dedup import first_landed_order
 from tickerflow.operators.news import hourly_sentiment
 from tickerflow.operators.staging import priced_trade, stg_trades
 from tickerflow.schemas import RAW_NEWS, RAW_NEWS_COLUMNS, RAW_TRADE_COLUMNS, RAW_TRADES
 from tickerflow.streaming.epochs import read_epochs, write_epoch
 
+MINUTE = 60_000_000
+CLOSED_SCHEMA = StructType([StructField("until", LongType())])
 
-def minute_bars(trades: DataFrame, minutes: int = config.LATE_TRADE_MINUTES) -> DataFrame:
-    """Streaming minute bars of the trades that are not late.
 
-    A trade is late when it landed more than ``minutes`` after it happened.
-    Trades arrive in landing order, so an on-time trade's event time is at
-    most ``minutes`` behind the newest landing time seen, and a watermark of
-    ``minutes`` on event time never drops one.
-    """
-    kept = trades.withWatermark("event_timestamp", f"{minutes} minutes").filter(
-        priced_trade() & ~late_trade(minutes)
-    )
-    keyed = kept.select(
-        F.upper("ticker").alias("ticker"), "event_timestamp", "trade_id", "price", "volume",
-        F.window("event_timestamp", "1 minute").alias("minute"),
-    )
-    bars = keyed.groupBy("ticker", "minute").agg(*bar_aggregates())
-    return bars.select(
-        "ticker",
-        F.col("minute.start").alias("bar_timestamp"),
-        F.to_date(F.col("minute.start")).alias("price_date"),
-        F.hour(F.col("minute.start")).alias("price_hour"),
-        "open", "high", "low", "close", "total_volume", "vwap", "trade_count",
-    )
+def closed_until(spark: SparkSession, table: str, epoch: int | None = None) -> int:
+    """Up to when (in microseconds) the minutes of ``table`` were closed before
+    ``epoch``, or by all epochs; 0 if none was."""
+    marks = read_epochs(spark, f"{table}-closed", CLOSED_SCHEMA)
+    if marks is None:
+        return 0
+    if epoch is not None:
+        marks = marks.filter(F.col("epoch") == epoch - 1)
+    return marks.agg(F.max("until")).first()[0] or 0
 
 
-def stream_minute_bars(trades: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Append each bar to ``table`` once its minute is closed."""
-    trigger = trigger or {"processingTime": "10 seconds"}
-    return (
-        minute_bars(trades).writeStream.outputMode("append").format("parquet")
-        .option("path", table).option("checkpointLocation", checkpoint)
-        .trigger(**trigger).start()
-    )
+def minute_bars(trades: DataFrame, after: int, until: int, minutes: int = config.LATE_TRADE_MINUTES) -> DataFrame:
+    """Bars of the trades that are not late in the minutes from ``after`` to
+    ``until``, both whole minutes in microseconds.  The bounds reach the scan."""
+    at = F.col("event_timestamp")
+    rows = trades.filter(at < F.timestamp_micros(F.lit(until)))
+    if after:
+        rows = rows.filter(at >= F.timestamp_micros(F.lit(after)))
+    return bars_from_trades(rows.filter(priced_trade() & ~late_trade(minutes)))
 
 
-def last_watermark(query: StreamingQuery) -> dt.datetime:
-    """The event-time watermark that the query's last micro-batch applied
-    (the epoch when the query never set one)."""
-    progress = query.lastProgress or {}
-    text = (progress.get("eventTime") or {}).get("watermark")
-    if not text:
-        return dt.datetime(1970, 1, 1)
-    return dt.datetime.fromisoformat(text.replace("Z", "+00:00")).astimezone(dt.timezone.utc).replace(tzinfo=None)
+def open_minute_bars(trades: DataFrame, after: int, minutes: int = config.LATE_TRADE_MINUTES) -> DataFrame:
+    """Bars still open when the minutes up to ``after`` are closed, and those of
+    trades without an event time, which never close.  They are final when no more
+    trades land."""
+    at = F.col("event_timestamp")
+    rows = trades.filter(at.isNull() | (at >= F.timestamp_micros(F.lit(after)))) if after else trades
+    return bars_from_trades(rows.filter(priced_trade() & ~late_trade(minutes)))
 
 
-def open_minute_bars(trades: DataFrame, watermark: dt.datetime,
-                     minutes: int = config.LATE_TRADE_MINUTES) -> DataFrame:
-    """Bars a stream still holds open at ``watermark``: minutes ending after it,
-    and the bars of trades without an event time, which no watermark closes.
+def minute_bars_batch(landed: Callable[[], DataFrame], table: str, minutes: int = config.LATE_TRADE_MINUTES):
+    """``foreachBatch`` function that closes minutes by landing time.
 
-    When the input ends these bars are final.  Bars ending at or before the
-    watermark were already emitted, so the two sets are disjoint and
-    together complete.  Every trade of an open minute happened after
-    ``watermark`` minus one minute (or has no event time), so that filter is
-    applied first and reaches the scan: only the tail of the table is read.
+    A minute is closed once trades land that are ``minutes`` past its end: whatever
+    lands for it later is late.  Event times play no part, so a trade dated ahead
+    closes nothing.
     """
-    cut = F.lit(watermark).cast("timestamp")
-    tail = F.col("event_timestamp").isNull() | (
-        F.col("event_timestamp") > F.timestamp_add("MINUTE", F.lit(-1), cut)
-    )
-    kept = trades.filter(tail & priced_trade() & ~late_trade(minutes))
-    bars = bars_from_trades(kept)
-    return bars.filter(
-        F.col("bar_timestamp").isNull() | (F.timestamp_add("MINUTE", F.lit(1), F.col("bar_timestamp")) > cut)
+
+    def run(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        after = closed_until(spark, table, epoch)
+        newest = batch.agg(F.max(F.unix_micros("ingested_at"))).first()[0] or 0
+        until = max(after, (newest // MINUTE - minutes) * MINUTE)
+        if until > after:
+            write_epoch(minute_bars(landed(), after, until, minutes), table, epoch)
+        write_epoch(spark.range(1).select(F.lit(until).cast("long").alias("until")), f"{table}-closed", epoch)
+
+    return run
+
+
+def stream_minute_bars(trades: DataFrame, landed: Callable[[], DataFrame], table: str, checkpoint: str,
+                       trigger: dict | None = None) -> StreamingQuery:
+    """Append each bar to ``table`` once its minute is closed.  ``landed`` gives the
+    table that ``trades`` streams, as it is when called."""
+    trigger = trigger or {"processingTime": "10 seconds"}
+    return (
+        trades.writeStream.foreachBatch(minute_bars_batch(landed, table))
+        .option("checkpointLocation", checkpoint).trigger(**trigger).start()
     )
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,11 +15,12 @@ from tickerflow.schemas import RAW_NEWS, RAW_NEWS_COLUMNS
 from tickerflow.streaming.epochs import read_epochs, write_epoch
 
 
-def scoring_batch(scored_table: str, prior_news: DataFrame | None, scorer):
+def scoring_batch(scored_table: str, prior_news: Callable[[], DataFrame] | None, scorer):
     """The ``foreachBatch`` function: score headlines not scored before.
 
     An article counts as scored when its id is an article id of the prior
-    news table or of rows appended by earlier epochs of this stream.  Within
+    news table or of rows appended by earlier epochs of this stream.  Each batch
+    calls ``prior_news`` for the table as it is now.  Within
     a batch, a raw id is scored once.
     """
 
@@ -27,7 +29,7 @@ def scoring_batch(scored_table: str, prior_news: DataFrame | None, scorer):
         rows = batch.filter(F.col("title").isNotNull()).dropDuplicates(["raw_id"])
         seen = []
         if prior_news is not None:
-            seen.append(prior_news.select(F.col("article_id").alias("raw_id")))
+            seen.append(prior_news().select(F.col("article_id").alias("raw_id")))
         appended = read_epochs(spark, scored_table, RAW_NEWS, before=epoch)
         if appended is not None:
             seen.append(appended.select(F.col("article_id").alias("raw_id")))
@@ -42,7 +44,7 @@ def scoring_batch(scored_table: str, prior_news: DataFrame | None, scorer):
 
 
 def score_news_stream(headlines: DataFrame, scored_table: str, checkpoint: str, scorer,
-                      prior_news: DataFrame | None = None, trigger: dict | None = None) -> StreamingQuery:
+                      prior_news: Callable[[], DataFrame] | None = None, trigger: dict | None = None) -> StreamingQuery:
     """Start the scoring stream: every 60 seconds, tag and score headlines
     not yet scored and append each article once.  The scored table is
     created by the first append; the checkpoint makes a restart score
