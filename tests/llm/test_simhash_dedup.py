@@ -92,3 +92,11 @@ def test_odd_rows(spark):
     assert kept.columns == docs.columns
     assert sorted((r.doc_id for r in kept.collect()), key=str) == [1, 3, 5, 6, None]
     assert keep_one_of_each(docs.limit(0)).count() == 0
+
+
+def test_different_texts_stay_whatever_their_ids(spark):
+    texts = [" ".join(f"w{i * j % 97}x{i}" for j in range(1, 30)) for i in range(1, 13)]
+    rows = [(None, t) for t in texts[:6]] + [(7, t) for t in texts[6:9]] + [(i, t) for i, t in enumerate(texts[9:])]
+    copies = [(None, texts[0]), (None, texts[9]), (7, texts[7]), (50, texts[6])]
+    kept = keep_one_of_each(spark.createDataFrame(rows + copies, "doc_id long, text string").repartition(3))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(rows, key=str)

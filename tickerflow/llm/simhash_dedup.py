@@ -18,12 +18,14 @@ from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 from xxhash import xxh64_intdigest
 
 from tickerflow.llm.components import connected_components
 from tickerflow.llm.corpus import checkpointed, corpus_table, small_side
+from tickerflow.llm.decontamination import row_key
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -47,16 +49,17 @@ def fingerprint(text: bytes | None, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``simhash`` (the fingerprint as a signed long) of each row."""
+def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, *more: Column) -> DataFrame:
+    """``doc_id``, the columns ``more`` and ``simhash`` (the fingerprint as a signed long) of each row."""
+    rows = docs.select(F.col("doc_id").cast("long"), *more, "text")
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints = [fingerprint(t.as_py(), shingle_words) for t in batch.column(1).cast(pa.binary())]
+            prints = [fingerprint(t.as_py(), shingle_words) for t in batch.column(batch.num_columns - 1).cast(pa.binary())]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(np.array(prints, np.uint64).view(np.int64))], names=["doc_id", "simhash"])
+                [*batch.columns[:-1], pa.array(np.array(prints, np.uint64).view(np.int64))], names=[*batch.schema.names[:-1], "simhash"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(hashed, "doc_id long, simhash long")
+    return rows.mapInArrow(hashed, StructType([*rows.schema.fields[:-1], StructField("simhash", LongType())]))
 
 
 def _syndrome(words: np.ndarray) -> np.ndarray:
@@ -118,6 +121,15 @@ def close_pairs(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return send(max_bits).join(homes, "anchor").filter(near).select("simhash", "other")
 
 
+def first_of_groups(prints: DataFrame, order: Column, max_bits: int = MAX_BITS) -> DataFrame:
+    """The smallest ``order`` in the group of each fingerprint: ``simhash, first``."""
+    distinct = checkpointed(prints.groupBy("simhash").agg(F.min(order).alias("own_first")))
+    groups = connected_components(close_pairs(distinct, max_bits)).withColumnRenamed("node", "simhash")
+    labelled = distinct.join(groups, "simhash", "left").withColumn("component", F.coalesce("component", "simhash"))
+    smallest = labelled.groupBy("component").agg(F.min("own_first").alias("first"))
+    return checkpointed(labelled.join(smallest, "component").select("simhash", "first"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """Groups of near-duplicate documents: ``doc_id, simhash, component_id``.
 
@@ -127,22 +139,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     like any other; a group of only such rows has a null ``component_id``.
     """
     prints = checkpointed(fingerprints(docs, shingle_words))
-    distinct = checkpointed(prints.groupBy("simhash").agg(F.min("doc_id").alias("first_id")))
-    groups = connected_components(close_pairs(distinct, max_bits)).withColumnRenamed("node", "simhash")
-    labelled = distinct.join(groups, "simhash", "left").withColumn("component", F.coalesce("component", "simhash"))
-    smallest = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    ids = checkpointed(labelled.join(smallest, "component").select("simhash", "component_id"))
+    ids = first_of_groups(prints, F.col("doc_id"), max_bits).withColumnRenamed("first", "component_id")
     return prints.join(ids, "simhash").select("doc_id", "simhash", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` with the smallest ``doc_id`` of each group of near duplicates.  Rows
-    that repeat that id are copies as well: one of them stays."""
-    groups = near_duplicates(docs, shingle_words, max_bits)
-    first = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    first = small_side(checkpointed(first.withColumnRenamed("doc_id", "_kept")))
-    kept = docs.join(first, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    """One row of ``docs`` for each group of near duplicates, that with the smallest
+    ``doc_id``.  Rows without an id come last; different texts are told apart by
+    their content, also if they share an id or have none."""
+    prints = checkpointed(fingerprints(docs, shingle_words, row_key(docs).alias("row_key")))
+    order = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row_key")
+    first = first_of_groups(prints, order, max_bits).select(F.col("first.row_key").alias("_kept")).distinct()
+    keyed = docs.withColumn("_key", row_key(docs))
+    kept = keyed.join(small_side(checkpointed(first)), F.col("_key") == F.col("_kept"), "left_semi")
+    return kept.dropDuplicates(["_key"]).drop("_key")
 
 
 def group_documents(spark: SparkSession, base_dir: str) -> DataFrame:
