@@ -49,6 +49,13 @@ def test_mix_follows_rates_and_repeats(spark):
     assert sorted(r.doc_id for r in mixed.collect()) == sorted(r.doc_id for r in took for _ in range(r.copies))
 
 
+@pytest.mark.parametrize("doc_id", [None, 5])
+def test_texts_are_drawn_independently_without_distinct_ids(spark, doc_id):
+    docs = spark.range(4000).select(F.lit(doc_id).cast("long").alias("doc_id"), F.lit("a").alias("source"), F.concat(F.lit("text "), "id").alias("text"))
+    copies = [r.copies for r in with_copies(docs, word_count(F.col("text"))).collect()]
+    assert set(copies) == {1, 2} and abs(sum(copies) / 6000 - 1) < 0.05
+
+
 def test_odd_rows(spark):
     rows = [(None, None, None), (1, None, "a"), (1, "a b", "a"), (2, "c", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")

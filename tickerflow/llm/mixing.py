@@ -63,14 +63,14 @@ def with_copies(docs: DataFrame, size: Column, seed: int = 0, **shares) -> DataF
     """``docs`` with ``size``, ``source_size``, ``target`` and ``copies``, the
     times that each document is in the mix (0 to ``ceil(most)``).
 
-    Columns of these names in ``docs`` are replaced.  Rows with equal ``doc_id``
-    and source are drawn alike; a null source is a source of its own.
+    Columns of these names in ``docs`` are replaced.  Rows with equal ``doc_id``,
+    source and text are drawn alike; a null source is a source of its own.
     """
     sized = docs.drop("source_size", "target", "copies").withColumn("size", size)
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), **shares)
     targets = checkpointed(targets.withColumnRenamed("source", "_source"))
     rate = F.coalesce(F.try_divide(F.col("target"), F.col("source_size")), F.lit(0.0))
-    draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "source"), F.lit(1 << 53)) / F.lit(float(1 << 53))
+    draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "source", "text"), F.lit(1 << 53)) / F.lit(float(1 << 53))
     copies = F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")
     return (
         sized.join(small_side(targets), F.col("source").eqNullSafe(F.col("_source")))
