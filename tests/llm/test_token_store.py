@@ -13,7 +13,6 @@ from tickerflow.session import run_dir
 
 VOCABULARY = vocabulary_file()
 PLAIN = Tokenizer.from_str(VOCABULARY)
-PLAIN.encode_special_tokens = True
 ENCODER = Encoder(VOCABULARY)
 
 
@@ -27,6 +26,11 @@ def test_encoding_by_words_equals_encoding_the_whole_text(text):
     assert ids == PLAIN.encode(text, add_special_tokens=False).ids
 
 
+def test_strings_of_added_tokens_get_their_ids():
+    ids = np.frombuffer(ENCODER.encode("one <|endoftext|> two"), "<u4").tolist()
+    assert len(ids) == 4 and PLAIN.token_to_id("<|endoftext|>") in ids
+
+
 @pytest.mark.parametrize("n", [1, 2, 1000, BLOCK])
 def test_planes_round_trip(n):
     ids = np.random.default_rng(n).integers(0, 2**32, n, dtype="u4")

@@ -48,16 +48,21 @@ CHUNK_COLUMNS = ("part int, chunk int, n_ids long, doc_ids array<long>, sizes ar
 class Encoder:
     """Encodes texts with a byte-level tokenizer, each distinct word once.
 
-    The strings of special tokens in a text are ordinary text.
+    The ids equal those of the tokenizer for the whole text: where a text has the
+    string of an added token, such as ``<|endoftext|>``, it gets that token's id.
     """
 
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.encode_special_tokens = True
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile("|".join(map(re.escape, added)) or r"(?!)")
         self.words: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         """Ids of the whole text as little-endian 32-bit integers."""
+        if self.added.search(text):
+            # Such a token may hold white space or stand inside a word.
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
         words = self.words
         pieces = text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
         found = list(map(words.get, pieces))
