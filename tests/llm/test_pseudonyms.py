@@ -46,6 +46,21 @@ def test_values_keep_their_form_and_links(spark):
     assert other.text != got[1].text
 
 
+# Made up for the test: values beside each other, and how many of them must change.
+NEIGHBOURS = {"4111 1111 1111 1111 123": 1, "1234 4111 1111 1111 1111 99": 1, "2021-03-04 2021-03-05": 2, "2021-03-04 12000": 1,
+              "4111111111111111 5500005555555559": 2, "4111 1111 1111 1111 2021-03-04": 2, "4111 1111 1111 1111 456 555 2186": 2,
+              "+1 456 555 2186 4111 1111 1111 1111": 2, "3782 822463 10005 1234": 1, "41111111 11111111": 1,
+              "5500005555555559 29/02/2024 42.144.35.254": 3, "1992 1993 1994 1995 1996": 0, "4111 1111 1111 1111 10.0.0.1": 2}
+
+
+def test_values_beside_other_numbers(spark):
+    rows = list(enumerate([*NEIGHBOURS, "7 " * 20_000 + "4111 1111 1111 1111", "4111 1111 1111 1111"]))
+    got = [r for r in pseudonymize(spark.createDataFrame(rows, "doc_id long, text string"), "secret").orderBy("doc_id").collect()]
+    assert {r[1]: g.n_replaced for r, g in zip(rows, got) if r[1] in NEIGHBOURS} == NEIGHBOURS
+    card = got[-1].text
+    assert got[0].text == f"{card} 123" and got[1].text == f"1234 {card} 99" and got[-2].text == "7 " * 20_000 + card
+
+
 def test_odd_rows(spark):
     rows = [(None, None, "x"), (1, "", "x"), (1, "5500005555555559", "x"), (1, "5500005555555559", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_replaced string")

@@ -17,17 +17,27 @@ from pyspark.sql import functions as F
 from tickerflow.llm.corpus import corpus_table
 
 ROUNDS = 8
-#: All forms at once: cards, phone numbers, network addresses, dates.  None may
-#: stand inside a longer number or word.
+_DAY, _MONTH = r"(?:0[1-9]|[12]\d|3[01])", r"(?:0[1-9]|1[0-2])"
+DATE = rf"(?:\d{{4}}-{_MONTH}-{_DAY}|{_DAY}\.{_MONTH}\.\d{{4}}|{_DAY}/{_MONTH}/\d{{4}})"
+LOCAL_PHONE = r"\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}"
+#: How card numbers are grouped, and the longest ones, which begin like a shorter one.
+CARD = r"(?:\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{4}(?:[ -]\d{3}){3}|\d{6}[ -]\d{13}|\d{13,19})(?!\d)"
+LONG_CARD = r"\d{4}(?:[ -]\d{4}){3}[ -]\d{3}(?!\d)"
+_END, _GROUP_END = r"(?![\w-]|\.\d)", r"(?!\w|\.\d|-(?!\d))"
+#: All forms at once: dates, phone numbers, network addresses, and runs of digit groups
+#: that may hold cards.  A run ends where a date or phone number begins.  None may stand
+#: inside a longer number or word.
 FORMS = (
-    r"(?<![\w.+-])(?:"
-    r"\d(?:[ -]?\d){12,18}"
-    r"|\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3}"
-    r"|\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}"
-    r"|\d{1,3}(?:\.\d{1,3}){3}"
-    r"|\d{4}-\d{2}-\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4}"
-    r")(?![\w-]|\.\d)"
+    rf"(?<![\w.+-])(?:(?:{DATE}"
+    rf"|\+\d{{1,3}}[ .-]?\(?\d{{2,4}}\)?(?:(?![ .-](?:{DATE}(?!\d)|{CARD}))[ .-]?\d{{2,4}}){{2,3}}"
+    rf"|{LOCAL_PHONE}"
+    rf"|\d{{1,3}}(?:\.\d{{1,3}}){{3}}){_END}"
+    rf"|(?=(?:\d[ -]?){{12}}\d)\d++{_GROUP_END}(?:[ -](?!(?:{DATE}|{LOCAL_PHONE}){_END})\d++{_GROUP_END})*+)"
 )
+#: A digit group of a run, with the cards that may begin there.
+GROUP = rf"(?<!\d)(?=({CARD}|))(?=({LONG_CARD}|))\d+[ -]?"
+#: In a run, a letter before a group says that a valid card of 13 (a) to 19 (g) digits begins there.
+MARKED = "|".join(rf"{chr(84 + n)}\d(?:[ -]?[a-g]?\d){{{n - 1}}}" for n in range(13, 20))
 #: Days from 1800-01-01 to 2199-12-31, a whole cycle of the calendar, as a grid.
 FIRST_DAY, DAY_GRID = "1800-01-01", (5411, 27)
 
@@ -71,6 +81,35 @@ def luhn_digit(digits: Column) -> Column:
     return F.pmod(-total, F.lit(10)).cast("string")
 
 
+def is_card(value: Column) -> Column:
+    """Whether ``value`` has 13 to 19 digits, of which the last is the right check digit."""
+    digits = F.array(F.regexp_replace(value, "[^0-9]", ""))
+    return F.exists(digits, lambda d: F.length(d).between(13, 19) & (luhn_digit(F.substr(d, F.lit(1), F.length(d) - 1)) == F.right(d, F.lit(1))))
+
+
+def values_in(found: Column) -> Column:
+    """The values of a match of ``FORMS`` and the text around them: ``values, between``.
+
+    In a run of digit groups these are its valid cards from left to right, whatever
+    numbers stand beside them; other matches are one value.
+    """
+    def label(card: Column) -> Column:
+        return F.when((card != "") & is_card(card), F.char(F.length(F.regexp_replace(card, "[^0-9]", "")) + 84))
+
+    def groups(i: int) -> Column:
+        return F.regexp_extract_all(found, F.lit(GROUP), F.lit(i))
+
+    labels = F.zip_with(groups(1), groups(2), lambda a, b: F.coalesce(label(a), label(b), F.lit("")))
+    marked = F.array(F.array_join(F.zip_with(labels, groups(0), lambda a, b: F.concat(a, b)), ""))
+    plain = lambda parts: F.transform(parts, lambda p: F.regexp_replace(p, "[a-g]", ""))
+    cards = F.get(F.transform(marked, lambda m: F.struct(
+        plain(F.regexp_extract_all(m, F.lit(MARKED), F.lit(0))).alias("values"), plain(F.split(m, MARKED, -1)).alias("between"))), 0)
+    whole = F.struct(F.array(found).alias("values"), F.array(F.lit(""), F.lit("")).alias("between"))
+    is_run = found.rlike(r"^[0-9](?:[ -]?[0-9]){12}") & ~found.rlike(f"^{LOCAL_PHONE}$")
+    # A card may also be grouped in its own way if nothing else stands beside it.
+    return F.when(is_run, F.get(F.transform(F.array(cards), lambda c: F.when(F.size(c["values"]) > 0, c).otherwise(whole)), 0)).otherwise(whole)
+
+
 def put_digits(form: Column, digits: Column) -> Column:
     """``form`` with its digits replaced in order."""
     at = F.sequence(F.lit(1), F.length(form))
@@ -96,7 +135,7 @@ def pseudonym(value: Column, key: Column) -> Column:
     """The pseudonym of a value that has one of the forms; an invalid one stays."""
     digits = F.regexp_replace(value, "[^0-9]", "")
     body = F.substr(digits, F.lit(1), F.length(digits) - 1)
-    is_card = value.rlike("^[0-9](?:[ -]?[0-9]){12,18}$") & (luhn_digit(body) == F.right(digits, F.lit(1)))
+    valid_card = value.rlike("^[0-9](?:[ -]?[0-9]){12,18}$") & is_card(value)
     card = F.get(F.transform(F.array(permute_digits(body, key, "card")), lambda b: F.concat(b, luhn_digit(b))), 0)
     part = lambda i: F.get(F.split(value, r"\."), i).cast("long")
     is_address = value.rlike(r"^\d{1,3}(\.\d{1,3}){3}$")
@@ -110,7 +149,7 @@ def pseudonym(value: Column, key: Column) -> Column:
     valid_address = is_address & (F.greatest(*[part(i) for i in range(4)]) < 256)
     return (
         F.when(is_phone, put_digits(value, phone)).when(valid_address, dotted)
-        .when(is_card, put_digits(value, card)).otherwise(F.coalesce(_date(value, key), value)))
+        .when(valid_card, put_digits(value, card)).otherwise(F.coalesce(_date(value, key), value)))
 
 
 def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
@@ -120,14 +159,17 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     day that doesn't exist) stay as they are.  A null text stays null, with 0
     replaced.  A column named ``n_replaced`` is replaced.
     """
-    found = F.regexp_extract_all("text", F.lit(FORMS), F.lit(0))
+    found = F.transform(F.regexp_extract_all("text", F.lit(FORMS), F.lit(0)), values_in)
     pieces = docs.drop("n_replaced").withColumn("_found", F.when(F.col("text").rlike(FORMS), found))
-    pieces = pieces.withColumn("_new", F.transform("_found", lambda v: pseudonym(v, F.lit(key))))
-    between = F.split("text", FORMS, -1)
-    joined = F.concat(F.array_join(F.zip_with(between, F.concat("_new", F.array(F.lit(""))), lambda a, b: F.concat(a, b)), ""))
-    changed = F.size(F.filter(F.zip_with("_found", "_new", lambda a, b: a != b), lambda x: x))
+    pieces = pieces.withColumn("_new", F.transform("_found", lambda f: F.transform(f["values"], lambda v: pseudonym(v, F.lit(key)))))
+
+    def joined(between: Column, values: Column) -> Column:
+        return F.array_join(F.zip_with(between, F.concat(values, F.array(F.lit(""))), lambda a, b: F.concat(a, b)), "")
+
+    parts = F.zip_with("_found", "_new", lambda f, new: joined(f["between"], new))
+    changed = F.size(F.filter(F.zip_with(F.flatten("_found.values"), F.flatten("_new"), lambda a, b: a != b), lambda x: x))
     return pieces.withColumns({
-        "text": F.when(F.col("_found").isNull(), F.col("text")).otherwise(joined),
+        "text": F.when(F.col("_found").isNull(), F.col("text")).otherwise(joined(F.split("text", FORMS, -1), parts)),
         "n_replaced": F.when(F.col("_found").isNull(), 0).otherwise(changed)}).drop("_found", "_new")
 
 
