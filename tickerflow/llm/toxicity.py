@@ -19,15 +19,16 @@ from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerflow.llm.corpus import checkpointed, corpus_table
+from tickerflow.llm.corpus import checkpointed, corpus_table, small_side
 
 LENGTHS = (4, 5)
 PLACE_BITS = 18
 PLACES = 1 << PLACE_BITS
 #: Added to each place's counts before ratios are taken.
 SMOOTHING = 1.0
-#: Rows of each class, about, that the regression is fitted on; all labelled rows are counted for the ratios.
-SAMPLE = 3_000
+#: Labelled documents of each class, about, that a model learns from at most, and those
+#: among them that the regression is fitted on; the others only count for the ratios.
+LABELLED, SAMPLE = 200_000, 3_000
 #: Places that the regression weighs: those whose ratios stand out most from chance.
 WEIGHED = 10_000
 REGULARIZATION = 1e-3
@@ -86,16 +87,25 @@ def class_counts(labelled: DataFrame) -> np.ndarray:
     return counts
 
 
+def class_sizes(labels: DataFrame) -> dict[int, int]:
+    return {r.toxic: r["count"] for r in labels.groupBy("toxic").count().collect()}
+
+
+def picked(hashed: Column, sizes: dict[int, int], most: int) -> Column:
+    """Whether a row with a ``toxic`` label belongs to the about ``most`` of its class that its hash picks."""
+    share = lambda label: F.when(F.col("toxic") == label, F.lit(most * 1_000_000 // max(sizes.get(label, 0), most)))
+    return F.pmod(hashed, F.lit(1_000_000)) < F.coalesce(share(0), share(1))
+
+
 def train(labelled: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
     """A model learned from ``text`` and ``toxic`` (0 or 1; other labels are ignored).
 
-    If only one class occurs, every text gets its label; without any rows, 0.  The
-    regression takes about ``sample`` rows of each class, picked by a hash of the text,
+    If only one class occurs, every text gets its label; without any rows, 0.  The rows
+    are read several times.  The regression takes about ``sample`` rows of each class, picked by a hash of the text,
     so equal texts are in it together.
     """
     rows = labelled.filter(F.col("toxic").isin(0, 1)).select(F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int"))
-    rows = checkpointed(rows.withColumn("pick", F.pmod(F.xxhash64("text"), F.lit(1_000_000))))
-    sizes = {r.toxic: r["count"] for r in rows.groupBy("toxic").count().collect()}
+    sizes = class_sizes(rows)
     if len(sizes) < 2:
         return ToxicityModel(40.0 if 1 in sizes else -40.0)
     counts = class_counts(rows) + SMOOTHING
@@ -109,8 +119,7 @@ def train(labelled: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
         own = np.flatnonzero(np.isin(chosen, grams(text)))
         return Vectors.sparse(len(chosen), own, ratio[own])
 
-    of_class = lambda label: F.when(F.col("toxic") == label, F.lit(min(1.0, sample / sizes[label]) * 1_000_000))
-    fitted_on = rows.filter(F.col("pick") < F.coalesce(of_class(0), of_class(1)))
+    fitted_on = rows.filter(picked(F.xxhash64("text"), sizes, sample))
     fit = LogisticRegression(featuresCol="scaled", labelCol="toxic", regParam=REGULARIZATION, standardization=False, maxIter=50).fit(
         checkpointed(fitted_on.select("toxic", scaled("text").alias("scaled"))))
     model = ToxicityModel(fit.intercept)
@@ -144,6 +153,9 @@ def score_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """The toxicity of every document: ``doc_id, held_out, score, predicted``, learned
     from the labels of documents that are not held out."""
     docs = corpus_table(spark, base_dir, "documents")
-    labels = corpus_table(spark, base_dir, "labels").filter(~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    model = train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    labels = corpus_table(spark, base_dir, "labels").filter(~held_out(F.col("doc_id")) & F.col("toxic").isin(0, 1))
+    labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    # Few enough to be sent to the texts, which are never shuffled.
+    labels = checkpointed(labels.filter(picked(F.xxhash64("doc_id"), class_sizes(labels), LABELLED)))
+    model = train(docs.select("doc_id", "text").join(small_side(labels), "doc_id"))
     return score(docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "text"), model).drop("text")
