@@ -29,7 +29,7 @@ SAMPLE_DOCS = 2_000
 #: A context seen fewer times than this is left out of the trees.
 MIN_CONTEXT = 8
 #: Bytes scored at once in a task.
-WINDOW = 1 << 20
+WINDOW = 1 << 18
 
 
 @dataclass

@@ -35,8 +35,8 @@ VOCABULARY = "byte_bpe_50k.json"
 #: Ids in a block, and ids after which a chunk is closed.
 BLOCK = 1 << 16
 CHUNK = 1 << 20
-#: Word encodings that a worker remembers.
-REMEMBERED = 600_000
+#: Word encodings that a task remembers.
+REMEMBERED = 300_000
 PUNCTUATION = ".,;:!?*%$#&()\"'"
 #: Byte-level pre-tokenizers never join a character that isn't white space to
 #: white space after it, so texts can be encoded in these pieces.
@@ -95,7 +95,7 @@ class Encoder:
 
 @lru_cache(maxsize=1)
 def _encoder(vocabulary: str) -> Encoder:
-    """A Python worker's encoder, which keeps its words from task to task."""
+    """A Python worker's encoder; a task empties its words, as the worker goes on to other jobs."""
     return Encoder(vocabulary)
 
 
@@ -132,18 +132,21 @@ def write_store(docs: DataFrame, path: str, vocabulary: str, end_id: int = 0) ->
                  "n_ids": [length], "doc_ids": pa.array([doc_ids], pa.list_(pa.int64())),
                  "sizes": [sizes], "blocks": pa.array([blocks], pa.list_(pa.list_(pa.binary())))})
 
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encoder.encode(text.as_py() or "") + end
-                doc_ids.append(doc_id)
-                sizes.append(len(ids) // 4)
-                waiting.append(ids)
-                length += len(ids) // 4
-                if length >= CHUNK:
-                    yield closed()
-                    doc_ids, sizes, waiting, length, chunk = [], [], [], 0, chunk + 1
-        if doc_ids:
-            yield closed()
+        try:
+            for batch in batches:
+                for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                    ids = encoder.encode(text.as_py() or "") + end
+                    doc_ids.append(doc_id)
+                    sizes.append(len(ids) // 4)
+                    waiting.append(ids)
+                    length += len(ids) // 4
+                    if length >= CHUNK:
+                        yield closed()
+                        doc_ids, sizes, waiting, length, chunk = [], [], [], 0, chunk + 1
+            if doc_ids:
+                yield closed()
+        finally:
+            encoder.words.clear()
 
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id")
     (
