@@ -102,13 +102,14 @@ def confident_news(raw_news: DataFrame, min_score: float = config.MIN_SENTIMENT_
     )
 
 
-def stg_news(raw_news: DataFrame, min_score: float = config.MIN_SENTIMENT_SCORE) -> DataFrame:
+def stg_news(raw_news: DataFrame, min_score: float = config.MIN_SENTIMENT_SCORE, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per confident scored row: upper-cased ticker, headline trimmed of
-    spaces, lower-cased label, polarity from the raw label, UTC time parts."""
-    return normalize_news(confident_news(raw_news, min_score))
+    spaces, lower-cased label, polarity from the raw label, UTC time parts.
+    Columns named in ``keep`` are carried along."""
+    return normalize_news(confident_news(raw_news, min_score), keep)
 
 
-def normalize_news(news: DataFrame) -> DataFrame:
+def normalize_news(news: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Upper-case the ticker, trim spaces (only) off the headline, lower-case
     the label, rename the outlet, and add polarity and UTC time parts.
 
@@ -127,4 +128,5 @@ def normalize_news(news: DataFrame) -> DataFrame:
         F.to_date("published_at").alias("news_date"),
         F.hour("published_at").alias("news_hour"),
         sentiment_numeric(F.col("sentiment")).alias("sentiment_numeric"),
+        *keep,
     )

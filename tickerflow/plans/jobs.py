@@ -14,10 +14,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerflow.operators import activity, bars, dedup, news, quality, sentiment, signals, staging
+from tickerflow.operators import activity, bars, dedup, execution, news, positions, quality, sentiment, signals, staging
 from tickerflow.operators.backfill import backfill_trades
 from tickerflow.operators.merge import merge_scored_news
-from tickerflow.plans import build, insights, marts
+from tickerflow.plans import build, insights, marts, refresh, research
 from tickerflow.schemas import RAW_NEWS, RAW_TRADES
 from tickerflow.session import run_dir, shared_dir, use_utc
 from tickerflow.sources import sinks, topic
@@ -101,6 +101,13 @@ def build_marts(spark: SparkSession, base_dir: str) -> DataFrame:
     return build.build_marts(raw_trades, raw_news, run_dir(spark, "build_marts"))
 
 
+def refresh_marts_incrementally(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Bring the marts up to date with what landed since the last run; one row per load.
+    Pass the store's ``folder`` to go on from earlier runs; without it, a new store is made."""
+    raw_trades, raw_news = _tables(spark, base_dir, "raw_trades", "raw_news")
+    return refresh.refresh_marts(raw_trades, raw_news, folder or run_dir(spark, "refresh_marts_incrementally"))
+
+
 # Questions the marts answer.
 
 def sentiment_hit_rate(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -459,3 +466,32 @@ def news_burst_hours(spark: SparkSession, base_dir: str) -> DataFrame:
     """Unusually busy news hours per ticker with the hour's price move."""
     news_rows, bar_rows = _news_and_bars(spark, base_dir)
     return signals.news_burst_hours(news_rows, bars.hourly_ohlcv(bar_rows))
+
+
+# Trading and research.
+
+def trader_profit_and_loss(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Realised gains and open positions per trader and ticker."""
+    (raw,) = _tables(spark, base_dir, "raw_trades")
+    return positions.trader_profit_and_loss(raw)
+
+
+def execution_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Slippage and markout per ticker, trader type and order type."""
+    return execution.execution_quality(stg_trades(spark, base_dir), stg_prices(spark, base_dir))
+
+
+def backtest_sentiment_signal(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly positions that follow the news, with returns and drawdown."""
+    news_rows, bar_rows = _news_and_bars(spark, base_dir)
+    return research.backtest_sentiment_signal(news_rows, bars.hourly_ohlcv(bar_rows))
+
+
+def sentiment_price_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Correlation of news polarity with later price changes, per ticker and lag."""
+    return research.sentiment_price_lag(*_news_and_bars(spark, base_dir))
+
+
+def ticker_return_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Correlation of hourly returns for every two tickers."""
+    return research.ticker_return_correlation(bars.hourly_ohlcv(stg_prices(spark, base_dir)))
