@@ -1,6 +1,6 @@
 """Headline sentiment scoring and the scored-news enrichment.
 
-Two scorers share one interface, ``scorer.score(df, text_col)``, which adds
+Three scorers share one interface, ``scorer.score(df, text_col)``, which adds
 ``sentiment`` (positive, negative or neutral) and ``sentiment_score`` (the
 label's probability, rounded to 4 places):
 
@@ -8,6 +8,8 @@ label's probability, rounded to 4 places):
   ``mapInPandas``; ``FinbertScorer`` gives it the pretrained financial
   sentiment model exported to ONNX with its tokenizer, loaded once per
   Python worker, with input cut to 512 tokens.
+* ``DistilledScorer`` applies a small classifier that ``distill_sentiment_model`` learned
+  from scored news.
 * ``LexiconScorer`` is the default when no model folder is named:
   cue words of financial headlines are counted with built-in expressions and
   turned into probabilities with a softmax, entirely in the JVM.  It is a
@@ -26,6 +28,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tickerflow import config
 from tickerflow.functions import tag_ticker
+from tickerflow.operators.distill import DistilledScorer
 from tickerflow.operators.news import extract_headlines
 from tickerflow.schemas import RAW_NEWS_COLUMNS
 from tickerflow.session import path_exists
@@ -153,13 +156,16 @@ def FinbertScorer(model_dir: str, max_tokens: int = config.SENTIMENT_MAX_TOKENS,
 def default_scorer(model_dir: str | None = None):
     """The scorer of the model in ``model_dir``, or the lexicon scorer if none is named.
 
-    A folder without a model raises an error; it never changes the method.
+    The folder holds a pretrained model (``model.onnx``) or a saved classifier.  One
+    without a model raises an error; it never changes the method.
     """
     if model_dir is None:
         return LexiconScorer()
-    if not path_exists(SparkSession.active(), os.path.join(model_dir, "model.onnx")):
-        raise FileNotFoundError(f"no model.onnx in {model_dir}")
-    return FinbertScorer(model_dir)
+    if path_exists(SparkSession.active(), os.path.join(model_dir, "model.onnx")):
+        return FinbertScorer(model_dir)
+    if path_exists(SparkSession.active(), os.path.join(model_dir, "metadata")):
+        return DistilledScorer(model_dir)
+    raise FileNotFoundError(f"no model.onnx or saved classifier in {model_dir}")
 
 
 def score_sentiment(df: DataFrame, text_col: str, scorer=None) -> DataFrame:

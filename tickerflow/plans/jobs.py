@@ -13,8 +13,9 @@ import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickerflow.operators import activity, bars, dedup, execution, news, positions, quality, sentiment, signals, staging
+from tickerflow.operators import activity, bars, dedup, distill, execution, news, positions, quality, sentiment, signals, staging
 from tickerflow.operators.backfill import backfill_trades
 from tickerflow.operators.merge import merge_scored_news
 from tickerflow.plans import build, insights, marts, refresh, research
@@ -256,6 +257,23 @@ def enrich_headlines(spark: SparkSession, base_dir: str, model_dir: str | None =
     return sentiment.enrich_headlines(raw, sentiment.default_scorer(model_dir), now)
 
 
+def distill_sentiment_model(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Train a headline classifier on scored news, save it as ``model_dir`` (a new folder,
+    by default one of the run) and predict the articles of the last twelve hours with it.
+    Without any training article, the cue-word scorer predicts and nothing is saved."""
+    (raw,) = _tables(spark, base_dir, "raw_news")
+    training, test = distill.split_by_landing(distill.scored_articles(raw), raw)
+    if training.isEmpty():
+        scorer = sentiment.default_scorer()
+    else:
+        model_dir = model_dir or os.path.join(run_dir(spark, "distill_sentiment_model"), "model")
+        distill.train_classifier(training).save(model_dir)
+        scorer = distill.DistilledScorer(model_dir, decimals=None)
+    predicted = scorer.score(test.withColumnRenamed("sentiment", "label"), "headline")
+    return predicted.select("article_id", "headline", F.col("label").alias("sentiment"), F.col("sentiment").alias("predicted"),
+                            F.col("sentiment_score").alias("confidence"))
+
+
 # Deduplication and quarantine.
 
 def dedup_raw_trades(spark: SparkSession, base_dir: str) -> DataFrame:
