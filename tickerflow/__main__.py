@@ -1,6 +1,6 @@
 """Run one job from the command line and write its result.
 
-    python -m tickerflow JOB TABLES_DIR OUT_DIR [--master local[8]] [--format parquet]
+    python -m tickerflow JOB TABLES_DIR OUT_DIR [--master local[8]] [--format parquet] [--folder KEPT]
     python -m tickerflow --list
 
 The result is written in full to a new folder ``OUT_DIR/JOB``; the command
@@ -29,6 +29,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("tables_dir", nargs="?", help="folder of the landed tables")
     parser.add_argument("out_dir", nargs="?", help="folder that receives OUT_DIR/JOB")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
+    parser.add_argument("--folder", default=None, help="where a job that goes on from earlier runs keeps its tables")
     parser.add_argument("--format", default="parquet", help="output format (default parquet)")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
@@ -40,7 +41,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in job_names():
         parser.error(f"unknown job {args.job!r}; see --list")
     spark = build_session(args.master, app_name=f"tickerflow-{args.job}")
-    result = getattr(jobs, args.job)(spark, args.tables_dir)
+    kept = {"folder": args.folder} if args.folder else {}
+    result = getattr(jobs, args.job)(spark, args.tables_dir, **kept)
     result.write.format(args.format).mode("errorifexists").save(os.path.join(args.out_dir, args.job))
     return 0
 

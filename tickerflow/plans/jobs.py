@@ -3,8 +3,10 @@
 returns its result as a DataFrame.
 
 Jobs pin the session to UTC, so every date, hour and minute is a UTC part.
-Jobs that publish tables write them to a new folder of the run inside the
-cluster's shared folder (``spark.checkpoint.dir``).
+Jobs that publish tables or run streams keep them in ``folder``: called again
+with the same one, a stream goes on where it stopped and a table gets its next
+version.  Without it they make a new folder inside the cluster's shared folder
+(``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from tickerflow.schemas import RAW_NEWS, RAW_TRADES
 from tickerflow.session import run_dir, shared_dir, use_utc
 from tickerflow.sources import sinks, topic
 from tickerflow.sources.tables import read_table, read_table_stream
-from tickerflow.streaming import ingest, live, scoring
+from tickerflow.streaming import alerts, ingest, live, scoring
 from tickerflow.streaming.epochs import latest_per_key, read_epochs
 
 
@@ -96,10 +98,10 @@ def mart_ai_sector_pulse(spark: SparkSession, base_dir: str) -> DataFrame:
     return marts.mart_ai_sector_pulse(*_news_and_bars(spark, base_dir))
 
 
-def build_marts(spark: SparkSession, base_dir: str) -> DataFrame:
+def build_marts(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Refresh all seven models; one row per model with its row count."""
     raw_trades, raw_news = _tables(spark, base_dir, "raw_trades", "raw_news")
-    return build.build_marts(raw_trades, raw_news, run_dir(spark, "build_marts"))
+    return build.build_marts(raw_trades, raw_news, folder or run_dir(spark, "build_marts"))
 
 
 def refresh_marts_incrementally(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
@@ -276,24 +278,24 @@ def distill_sentiment_model(spark: SparkSession, base_dir: str, model_dir: str |
 
 # Deduplication and quarantine.
 
-def dedup_raw_trades(spark: SparkSession, base_dir: str) -> DataFrame:
+def dedup_raw_trades(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """One row per trade_id, first landed copy, written as a table."""
     (raw,) = _tables(spark, base_dir, "raw_trades")
-    return sinks.publish_table(dedup.dedup_raw_trades(raw), "dedup_trades", run_dir(spark, "dedup_raw_trades"))
+    return sinks.publish_table(dedup.dedup_raw_trades(raw), "dedup_trades", folder or run_dir(spark, "dedup_raw_trades"))
 
 
-def dedup_scored_news(spark: SparkSession, base_dir: str) -> DataFrame:
+def dedup_scored_news(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """One row per article, latest scoring, merged into the news table."""
     (raw,) = _tables(spark, base_dir, "raw_news")
 
-    return merge_scored_news(raw, run_dir(spark, "dedup_scored_news"))
+    return merge_scored_news(raw, folder or run_dir(spark, "dedup_scored_news"))
 
 
-def invalid_trades_report(spark: SparkSession, base_dir: str) -> DataFrame:
+def invalid_trades_report(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Rejected trades with the first rule they fail, written to quarantine."""
     (raw,) = _tables(spark, base_dir, "raw_trades")
     return sinks.publish_table(
-        quality.invalid_trades_report(raw), "rejected_trades", run_dir(spark, "invalid_trades_report")
+        quality.invalid_trades_report(raw), "rejected_trades", folder or run_dir(spark, "invalid_trades_report")
     )
 
 
@@ -317,11 +319,11 @@ def decode_trade_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return topic.decode_trades(msgs)
 
 
-def quarantine_trade_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+def quarantine_trade_messages(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Undecodable topic messages with the reason, written to quarantine."""
     (msgs,) = _tables(spark, base_dir, "trade_messages")
     return sinks.publish_table(
-        topic.quarantine_trades(msgs), "quarantined_messages", run_dir(spark, "quarantine_trade_messages")
+        topic.quarantine_trades(msgs), "quarantined_messages", folder or run_dir(spark, "quarantine_trade_messages")
     )
 
 
@@ -334,11 +336,11 @@ def replay_trades_to_topic(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.text(path)
 
 
-def backfill_trades_from_topic(spark: SparkSession, base_dir: str) -> DataFrame:
+def backfill_trades_from_topic(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Load topic messages into a raw trades table, twice over the same
     offsets; the second run adds nothing."""
     (msgs,) = _tables(spark, base_dir, "trade_messages")
-    folder = run_dir(spark, "backfill_trades_from_topic")
+    folder = folder or run_dir(spark, "backfill_trades_from_topic")
     backfill_trades(msgs, folder)
     return backfill_trades(msgs, folder)
 
@@ -376,7 +378,7 @@ def check_source_freshness(spark: SparkSession, base_dir: str, now: dt.datetime
 
 
 # Streams.  Each job replays the landed table through its stream with an
-# available-now trigger into a new run folder and returns the final result.
+# available-now trigger and returns the final result.
 
 def _await(query) -> None:
     query.awaitTermination()
@@ -384,10 +386,10 @@ def _await(query) -> None:
         raise query.exception()
 
 
-def ingest_trade_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def ingest_trade_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Decode the trade topic as a stream into a raw trades table."""
     use_utc(spark)
-    paths = ingest.ingest_paths(run_dir(spark, "ingest_trade_stream"))
+    paths = ingest.ingest_paths(folder or run_dir(spark, "ingest_trade_stream"))
     stream = read_table_stream(spark, base_dir, "trade_messages")
     _await(ingest.ingest_trade_stream(stream, paths["trades"], paths["quarantine"], paths["checkpoint"],
                                       trigger={"availableNow": True}))
@@ -397,10 +399,10 @@ def ingest_trade_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return table.select(*RAW_TRADES.fieldNames())
 
 
-def score_news_stream(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
+def score_news_stream(spark: SparkSession, base_dir: str, model_dir: str | None = None, folder: str | None = None) -> DataFrame:
     """Score landed headlines not yet in the scored news table, as a stream."""
     use_utc(spark)
-    paths = scoring.scoring_paths(run_dir(spark, "score_news_stream"))
+    paths = scoring.scoring_paths(folder or run_dir(spark, "score_news_stream"))
     stream = read_table_stream(spark, base_dir, "raw_headlines")
     _await(scoring.score_news_stream(stream, paths["scored"], paths["checkpoint"],
                                      sentiment.default_scorer(model_dir), prior_news=lambda: read_table(spark, base_dir, "raw_news"),
@@ -411,7 +413,7 @@ def score_news_stream(spark: SparkSession, base_dir: str, model_dir: str | None
     return table.select(*RAW_NEWS.fieldNames())
 
 
-def stream_minute_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_minute_bars(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Live one-minute bars of trades that are not late, replayed to the end.
 
     The stream appends every bar whose minute is closed; once
@@ -420,7 +422,7 @@ def stream_minute_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     table.
     """
     use_utc(spark)
-    folder = run_dir(spark, "stream_minute_bars")
+    folder = folder or run_dir(spark, "stream_minute_bars")
     table = os.path.join(folder, "bars")
     landed = lambda: read_table(spark, base_dir, "raw_trades")
     _await(live.stream_minute_bars(read_table_stream(spark, base_dir, "raw_trades"), landed, table,
@@ -430,10 +432,31 @@ def stream_minute_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     return still_open if closed is None else closed.select(*bars.BAR_COLUMNS).unionByName(still_open)
 
 
-def dedup_trade_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_volume_alerts(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Minutes with over twice the ticker's mean volume of the past hour, replayed to the end.
+
+    The stream appends the alerts of closed minutes; those of the minutes still open are
+    final once the whole table is read, and are added here.
+    """
+    use_utc(spark)
+    folder = folder or run_dir(spark, "stream_volume_alerts")
+    table, raised = os.path.join(folder, "bars"), os.path.join(folder, "alerts")
+    landed = lambda: read_table(spark, base_dir, "raw_trades")
+    schema = live.open_minute_bars(landed(), 0).schema
+    _await(alerts.stream_volume_alerts(read_table_stream(spark, base_dir, "raw_trades"), landed, table, raised,
+                                       os.path.join(folder, "checkpoint"), schema, trigger={"availableNow": True}))
+    until = live.closed_until(spark, table)
+    last = live.open_minute_bars(landed(), until)
+    before = alerts.bars_since(spark, table, schema, until - alerts.BASELINE_MINUTES * live.MINUTE)
+    still_open = alerts.volume_alerts(last if before is None else last.unionByName(before), until)
+    closed = read_epochs(spark, raised, still_open.schema)
+    return still_open if closed is None else closed.drop("epoch").unionByName(still_open)
+
+
+def dedup_trade_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Landed trades as a stream with redelivered trade_ids dropped."""
     use_utc(spark)
-    folder = run_dir(spark, "dedup_trade_stream")
+    folder = folder or run_dir(spark, "dedup_trade_stream")
     table = os.path.join(folder, "trades")
     _await(live.dedup_trade_stream(read_table_stream(spark, base_dir, "raw_trades"), table,
                                    os.path.join(folder, "checkpoint"), trigger={"availableNow": True}))
@@ -441,10 +464,10 @@ def dedup_trade_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return (out if out is not None else spark.createDataFrame([], RAW_TRADES)).select(*RAW_TRADES.fieldNames())
 
 
-def stream_trade_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_trade_activity(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """The hourly activity mart maintained by a stream over landed trades."""
     use_utc(spark)
-    folder = run_dir(spark, "stream_trade_activity")
+    folder = folder or run_dir(spark, "stream_trade_activity")
     table = os.path.join(folder, "activity")
     updates = live.trade_activity_updates(read_table_stream(spark, base_dir, "raw_trades"))
     _await(live.stream_trade_activity(read_table_stream(spark, base_dir, "raw_trades"), table,
@@ -455,10 +478,10 @@ def stream_trade_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     return latest_per_key(written, list(activity.HOUR_KEYS)).select(*activity.ACTIVITY_COLUMNS)
 
 
-def stream_news_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_news_sentiment(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Hourly news sentiment per ticker, each article counted once, from a stream."""
     use_utc(spark)
-    folder = run_dir(spark, "stream_news_sentiment")
+    folder = folder or run_dir(spark, "stream_news_sentiment")
     table = os.path.join(folder, "counted")
     _await(live.stream_news_sentiment(read_table_stream(spark, base_dir, "raw_news"), table,
                                       os.path.join(folder, "checkpoint"), trigger={"availableNow": True}))

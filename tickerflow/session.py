@@ -81,6 +81,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in a folder; none if it does not exist."""
+    fs, hpath = _file_system(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a folder, on any file system Spark can reach."""
     fs, hpath = _file_system(spark, source)

@@ -1,9 +1,9 @@
 """Table sinks: appends to the raw tables and published model tables.
 
-A published table is written in full to a new folder of the run and then
+A published table is written in full as a new version in its folder and then
 bound to its name in the session catalog, so readers switch to the new
 contents at once and a failed run leaves the previous version readable.
-Nothing outside the run's own folder is ever deleted.
+Nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerflow.schemas import RAW_NEWS_COLUMNS, RAW_TRADE_COLUMNS
-from tickerflow.session import move, path_exists
+from tickerflow.session import folder_names, move, path_exists
 
 
 def stamp_ingested_at(df: DataFrame, now=None) -> DataFrame:
@@ -71,25 +71,40 @@ def write_once(df: DataFrame, folder: str, partition_by: list[str] | None = None
     move(spark, attempt, folder)
 
 
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    names = [n.removeprefix("version=") for n in folder_names(spark, path) if n.startswith("version=")]
+    return sorted(int(n) for n in names if n.isdigit())
+
+
 def publish_table(df: DataFrame, name: str, folder: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` in full under ``folder`` and bind ``name`` to it.
+    """Write ``df`` in full as the next version of the table ``name`` in ``folder``, and
+    bind the name to it.
 
-    Returns the written table, read back, so that downstream work starts
-    from the stored result rather than recomputing the lineage.
+    Earlier versions stay, so whoever reads one goes on undisturbed; ``read_published``
+    gives other sessions the newest.  Returns the written table, read back, so that
+    downstream work starts from the stored result rather than recomputing the lineage.
     """
     spark = df.sparkSession
     path = os.path.join(folder, name)
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    table = spark.read.schema(df.schema).parquet(path).select(*df.columns)
+    version = os.path.join(path, f"version={max(_versions(spark, path), default=0) + 1}")
+    write_once(df, version, partition_by)
+    table = spark.read.schema(df.schema).parquet(version).select(*df.columns)
     table.createOrReplaceTempView(name)
     return table
 
 
+def read_published(spark: SparkSession, name: str, folder: str) -> DataFrame:
+    """The newest version of a published table."""
+    path = os.path.join(folder, name)
+    versions = _versions(spark, path)
+    if not versions:
+        raise FileNotFoundError(f"no published table {name} in {folder}")
+    return spark.read.parquet(os.path.join(path, f"version={versions[-1]}"))
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Publish ``df`` as a view: every read recomputes it from its sources."""
+    """Publish ``df`` as a view: every read recomputes it from its sources.  A session
+    lists a source's files once; ``REFRESH TABLE name`` makes it see those that came since."""
     df.createOrReplaceTempView(name)
     return df
 
