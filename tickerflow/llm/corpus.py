@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerflow.session import shared_dir
+from tickerflow.session import run_dir, shared_dir
 from tickerflow.sources.tables import table_path
 
 #: Rows up to which a narrow side of a join may be broadcast.
@@ -28,6 +28,14 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` as a Parquet table in the shared folder.  For large steps: it is
+    compressed, and readers take only the columns they need."""
+    path = run_dir(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """``df`` marked for broadcast if it has at most ``max_rows`` rows; beyond
     that it is returned as it is and Spark shuffles both sides of the join.
