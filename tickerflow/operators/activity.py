@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tickerflow import config
 from tickerflow.functions import div0, value_sum, market_session, pct_of
+from tickerflow.operators.bars import bar_vwap
 
 HOUR_KEYS = ("ticker", "trade_date", "trade_hour")
 
@@ -232,7 +233,7 @@ def daily_ticker_summary(trades: DataFrame) -> DataFrame:
         F.min("price").alias("low"),
         F.max_by("price", order).alias("close"),
         F.sum("volume").alias("volume"),
-        F.try_divide(value_sum("price", "volume"), F.sum("volume").cast("double")).alias("vwap"),
+        *bar_vwap(),
         F.count(F.lit(1)).alias("trades"),
         *buy_sell_pressure(),
     )
