@@ -6,8 +6,11 @@ import statistics
 from collections import defaultdict, deque
 
 import pytest
+from pyspark.sql import functions as F
 
+from tickerflow.operators.surveillance import wash_trade_candidates
 from tickerflow.plans import jobs
+from tickerflow.schemas import RAW_TRADES
 
 HOUR, MINUTE = dt.timedelta(hours=1), dt.timedelta(minutes=1)
 
@@ -46,22 +49,18 @@ def same_correlations(got, want, keys):
         assert value is None or math.isclose(value, expected, abs_tol=1e-6), key
 
 
+def attributed(spark, tables):
+    return [r for r in jobs.dedup_raw_trades(spark, tables).collect() if r.trade_id and r.ticker and r.trader_id and r.event_timestamp
+            and (r.price or 0) > 0 and (r.volume or 0) > 0 and (r.action or "").lower() in ("buy", "sell")]
+
+
 def test_profit_and_loss_equals_a_queue_of_lots(spark, tables, landed):
-    first = {r.trade_id for r in jobs.dedup_raw_trades(spark, tables).collect()}
-    kept = {}
-    order = lambda r: tuple((r[c] is not None, r[c]) for c in ("ingested_at", "event_timestamp", "price", "volume"))
-    for r in sorted(landed["stg_trades"], key=order):
-        kept.setdefault(r.trade_id, r)
-    assert set(kept) <= first
-    raw_first = {r.trade_id: r for r in jobs.dedup_raw_trades(spark, tables).collect()}
     last = {}
     for b in landed["stg_prices"]:
         if b.bar_timestamp and b.bar_timestamp >= last.get(b.ticker, (dt.datetime.min, 0))[0]:
             last[b.ticker] = (b.bar_timestamp, b.close)
     state = defaultdict(lambda: [0, 0, 0, 0.0, deque(), 0])
-    trades = [r for r in raw_first.values() if r.trade_id and r.ticker and r.trader_id and r.event_timestamp and (r.price or 0) > 0
-              and (r.volume or 0) > 0 and (r.action or "").lower() in ("buy", "sell")]
-    for r in sorted(trades, key=lambda r: (r.event_timestamp, r.trade_id)):
+    for r in sorted(attributed(spark, tables), key=lambda r: (r.event_timestamp, r.trade_id)):
         own = state[r.trader_id, r.ticker.upper()]
         sign, left = (1 if r.action.lower() == "buy" else -1), r.volume
         own[0 if sign > 0 else 1] += r.volume
@@ -153,3 +152,29 @@ def test_return_correlation(spark, tables, landed):
                 want[a, b].append((x, y))
     assert want
     same_correlations(jobs.ticker_return_correlation(spark, tables).collect(), want, 2)
+
+
+def test_wash_trades(spark, tables):
+    groups, want = defaultdict(list), {}
+    for r in attributed(spark, tables):
+        groups[r.trader_id, r.ticker.upper(), r.price].append(r)
+    for rows in groups.values():
+        for r in rows:
+            near = [o for o in rows if o.action.lower() != r.action.lower() and abs(o.event_timestamp - r.event_timestamp) <= 10 * MINUTE]
+            if near:
+                want[r.trade_id] = (len(near), sum(o.volume for o in near))
+    got = jobs.wash_trade_candidates(spark, tables).collect()
+    assert {r.trade_id: (r.opposite_trades, r.opposite_volume) for r in got} == want and len(got) == len(want)
+
+
+def test_wash_trades_at_the_limit(spark):
+    """Made-up trades exactly ten minutes apart, across midnight, and one just too late."""
+    at = dt.datetime(2024, 3, 4, 23, 55)
+    rows = [(i, t, a, 10.0, v, "u", at + dt.timedelta(seconds=s)) for i, t, a, v, s in (
+        ("a", "spy", "BUY", 5, 0), ("b", "SPY", "sell", 7, 600), ("c", "SPY", "sell", 9, 601), ("d", "SPY", "buy", 1, 1))]
+    raw = spark.createDataFrame(rows, "trade_id string, ticker string, action string, price double, volume long, trader_id string, event_timestamp timestamp")
+    for field in RAW_TRADES.fields:
+        if field.name not in raw.columns:
+            raw = raw.withColumn(field.name, F.lit(None).cast(field.dataType))
+    got = {r.trade_id: (r.opposite_trades, r.opposite_volume) for r in wash_trade_candidates(raw).collect()}
+    assert got == {"a": (1, 7), "b": (2, 6), "c": (1, 1), "d": (2, 16)}

@@ -20,6 +20,12 @@ from tickerflow.operators.staging import priced_trades, stg_trades
 SIDE = ["trader_id", "ticker", "action"]
 
 
+def attributed_trades(raw_trades: DataFrame) -> DataFrame:
+    """Cleaned buys and sells with a trader and a time, each trade id once, by its first landed copy."""
+    return stg_trades(dedup_raw_trades(raw_trades).drop("copies")).filter(
+        F.col("trader_id").isNotNull() & F.col("event_timestamp").isNotNull() & F.col("action").isin("buy", "sell"))
+
+
 def last_prices(raw_trades: DataFrame) -> DataFrame:
     """Per upper-cased ticker, the close of its latest dated minute bar, which is its last dated price."""
     dated = priced_trades(raw_trades).filter(F.col("event_timestamp").isNotNull())
@@ -47,9 +53,8 @@ def trader_profit_and_loss(raw_trades: DataFrame) -> DataFrame:
     Each trade id counts once, by its first landed copy.  Sells beyond what was bought open
     short positions.  Open shares are valued at the ticker's last price.
     """
-    trades = stg_trades(dedup_raw_trades(raw_trades).drop("copies")).filter(
-        F.col("trader_id").isNotNull() & F.col("event_timestamp").isNotNull() & F.col("action").isin("buy", "sell")
-    ).select(*SIDE, "trade_id", "event_timestamp", "price", "volume", F.date_trunc("hour", "event_timestamp").alias("hour"))
+    trades = attributed_trades(raw_trades).select(
+        *SIDE, "trade_id", "event_timestamp", "price", "volume", F.date_trunc("hour", "event_timestamp").alias("hour"))
     by_hour = trades.groupBy(*SIDE, "hour").agg(F.sum("volume").alias("volume"), value_sum("price", "volume").alias("value"))
 
     def side(column: str, action: str):

@@ -17,7 +17,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerflow.operators import activity, bars, dedup, distill, execution, news, positions, quality, sentiment, signals, staging
+from tickerflow.operators import activity, bars, dedup, distill, execution, news, positions, quality, sentiment, signals, staging, surveillance
 from tickerflow.operators.backfill import backfill_trades
 from tickerflow.operators.merge import merge_scored_news
 from tickerflow.plans import build, insights, marts, refresh, research
@@ -517,6 +517,12 @@ def trader_profit_and_loss(spark: SparkSession, base_dir: str) -> DataFrame:
     return positions.trader_profit_and_loss(raw)
 
 
+def wash_trade_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trades that one trader reversed at the same price within minutes."""
+    (raw,) = _tables(spark, base_dir, "raw_trades")
+    return surveillance.wash_trade_candidates(raw)
+
+
 def execution_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Slippage and markout per ticker, trader type and order type."""
     return execution.execution_quality(stg_trades(spark, base_dir), stg_prices(spark, base_dir))
