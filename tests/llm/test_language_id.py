@@ -58,6 +58,12 @@ def test_odd_rows(spark, trees):
     assert kept.columns == docs.columns and sorted((r.doc_id for r in kept.collect()), key=str) == [1, 2, 6, None]
 
 
+def test_texts_go_to_python_once_and_do_not_come_back(spark, trees):
+    docs = spark.createDataFrame([(1, "The lazy dog runs")], "doc_id long, text string")
+    plan = keep_identified(docs, trees)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and "MapInArrow" not in plan
+
+
 def test_no_training_text(spark):
     trees = train(spark.createDataFrame([], "text string, lang string"))
     docs = spark.createDataFrame([(1, "a text")], "doc_id long, text string")

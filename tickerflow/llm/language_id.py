@@ -185,33 +185,28 @@ def predict(docs: DataFrame, trees: ContextTrees, text: str = "text") -> DataFra
     likely beforehand.  A text that is null or has no letter gets ``und``, score
     0 and null bits.  Columns of these names in ``docs`` are replaced.
     """
-    spark = docs.sparkSession
     added = ("lang_pred", "score", "bits_per_byte")
-    keep = [c for c in docs.columns if c != text and c not in added]
-    model = spark.sparkContext.broadcast(trees)
+    keep = [F.col(f"`{c}`") for c in docs.columns if c != text and c not in added]
+    model = docs.sparkSession.sparkContext.broadcast(trees)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # Only what is scored goes to Python, and only the verdict comes back.
+    @F.arrow_udf("lang_pred string, score double, bits_per_byte double")
+    def score(texts: pa.Array, letters: pa.Array) -> pa.Array:
         own = model.value
-        for batch in batches:
-            data, offsets = _texts(batch.column(batch.num_columns - 2))
-            starts, ends = offsets[:-1], offsets[1:] - 1
-            spent = own.code_lengths(data, starts, ends) if own.languages else np.zeros((batch.num_rows, 1))
-            best = spent.argmin(axis=1)
-            least = spent.min(axis=1)
-            sure = 1 / np.exp2(np.maximum(least[:, None] - spent, -1000)).sum(axis=1)
-            told = batch.column(batch.num_columns - 1).to_numpy(zero_copy_only=False) & bool(own.languages)
-            names = np.array([*own.languages, UNDETERMINED], dtype=object)
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-2], pa.array(names[np.where(told, best, -1)], pa.string()),
-                 pa.array(np.where(told, sure, 0.0)),
-                 pa.array(least / np.maximum(ends - starts, 1), mask=~told)],
-                names=[*keep, *added])
-
-    named = docs.select(*[F.col(f"`{c}`") for c in keep])
-    schema = named.schema.add("lang_pred", "string").add("score", "double").add("bits_per_byte", "double")
+        data, offsets = _texts(texts)
+        starts, ends = offsets[:-1], offsets[1:] - 1
+        spent = own.code_lengths(data, starts, ends) if own.languages else np.zeros((len(texts), 1))
+        best = spent.argmin(axis=1)
+        least = spent.min(axis=1)
+        sure = 1 / np.exp2(np.maximum(least[:, None] - spent, -1000)).sum(axis=1)
+        told = letters.to_numpy(zero_copy_only=False) & bool(own.languages)
+        names = np.array([*own.languages, UNDETERMINED], dtype=object)
+        return pa.StructArray.from_arrays(
+            [pa.array(names[np.where(told, best, -1)], pa.string()), pa.array(np.where(told, sure, 0.0)),
+             pa.array(least / np.maximum(ends - starts, 1), mask=~told)], names=added)
+
     letters = F.coalesce(F.col(f"`{text}`").rlike(r"\p{L}"), F.lit(False))
-    return docs.select(*[F.col(f"`{c}`") for c in keep], _ended(F.col(f"`{text}`")).alias("_text"),
-                       letters.alias("_letters")).mapInArrow(score, schema)
+    return docs.select(*keep, score(_ended(F.col(f"`{text}`")), letters).alias("_told")).select(*keep, "_told.*")
 
 
 def held_out(doc_id: Column) -> Column:
