@@ -1,3 +1,4 @@
+import time
 import zlib
 
 import numpy as np
@@ -7,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tickerflow.llm.token_store import (BLOCK, Encoder, from_planes, read_checksums, read_documents, to_planes,
+from tickerflow.llm.token_store import (BLOCK, Encoder, _encoder, from_planes, read_checksums, read_documents, to_planes,
                                         vocabulary_file, write_store)
 from tickerflow.session import run_dir
 
@@ -26,6 +27,16 @@ def test_encoding_by_words_equals_encoding_the_whole_text(text):
     assert ids == PLAIN.encode(text, add_special_tokens=False).ids
 
 
+def test_a_worker_encodes_on_one_core(monkeypatch):
+    monkeypatch.delenv("TOKENIZERS_PARALLELISM", raising=False)
+    _encoder.cache_clear()
+    encoder = _encoder(VOCABULARY)
+    wall, cpu = time.perf_counter(), time.process_time()
+    for i in range(200):
+        encoder.encode(" ".join(f"word{i}x{k}" for k in range(1000)))
+    assert time.process_time() - cpu < 1.2 * (time.perf_counter() - wall)
+
+
 def test_strings_of_added_tokens_get_their_ids():
     ids = np.frombuffer(ENCODER.encode("one <|endoftext|> two"), "<u4").tolist()
     assert len(ids) == 4 and PLAIN.token_to_id("<|endoftext|>") in ids

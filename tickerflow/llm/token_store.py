@@ -95,7 +95,11 @@ class Encoder:
 
 @lru_cache(maxsize=1)
 def _encoder(vocabulary: str) -> Encoder:
-    """A Python worker's encoder; a task empties its words, as the worker goes on to other jobs."""
+    """A Python worker's encoder; a task empties its words, as the worker goes on to other jobs.
+
+    Spark runs a worker per core, so the tokenizer's own threads would only compete for them.
+    """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(vocabulary)
 
 
